@@ -7,7 +7,7 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A cashtag is '$' followed by letters A-Z, matched in upper-cased text.
@@ -53,16 +53,25 @@ def normalise_word(token: Column) -> Column:
     return F.regexp_replace(F.lower(token), NOT_LETTER_OR_DIGIT_PATTERN, "")
 
 
-def char_grams(text: Column, sizes=(1, 2, 3)) -> Column:
-    """Every run of ``n`` consecutive characters of the lower-cased text,
-    for each ``n`` in ``sizes``, each occurrence kept; empty for empty or
-    null text."""
-    lowered = F.coalesce(F.lower(text), F.lit(""))
-    n_chars = F.length(lowered)
-    parts = []
-    for n in sizes:
-        starts = F.when(
-            n_chars >= n, F.sequence(F.lit(1), n_chars - (n - 1))
-        ).otherwise(F.array().cast("array<int>"))
-        parts.append(F.transform(starts, lambda i, n=n: F.substring(lowered, i, n)))
-    return F.flatten(F.array(*parts))
+def explode_char_grams(df: DataFrame, keep: list[str], text: str = "text", sizes=(1, 2, 3)) -> DataFrame:
+    """One row per occurrence of every run of ``n`` consecutive characters
+    (code points) of the lower-cased text, for each ``n`` in ``sizes``.
+
+    ``keep`` columns are carried along.  Start positions are exploded into
+    rows first and the grams cut with plain ``substring`` calls, so the
+    text is lower-cased once per row and each gram costs one short scan;
+    empty and null texts give no rows.
+    """
+    lowered = df.select(*keep, F.coalesce(F.lower(F.col(text)), F.lit("")).alias("_text"))
+    length = F.length("_text")
+    starts = lowered.filter(length > 0).select(
+        *keep, "_text", F.explode(F.sequence(F.lit(1), length)).alias("_start")
+    )
+    cut = F.array(
+        *[
+            F.when(F.col("_start") + (n - 1) <= length, F.substring(F.col("_text"), F.col("_start"), F.lit(n)))
+            for n in sizes
+        ]
+    )
+    grams = starts.select(*keep, F.explode(cut).alias("gram"))
+    return grams.filter(F.col("gram").isNotNull())

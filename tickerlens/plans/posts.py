@@ -120,3 +120,63 @@ def sentiment_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post_ops.late_arrivals(statuses(spark, tables_dir))
+
+
+# ---- language, approximate reports, posts beside prices ---------------------
+
+
+def build_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.language import build_language_profiles as build
+
+    return build(Tables(spark, tables_dir).lang_samples())
+
+
+def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.language import detect_language as detect
+
+    latest = post_ops.latest_statuses(statuses(spark, tables_dir), ["id", "text", "received_at"])
+    posts = latest.select(F.col("id").alias("post_id"), "text")
+    return detect(posts, build_language_profiles(spark, tables_dir))
+
+
+def sentiment_counts_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.language import detect_language as detect
+
+    pairs = report_pairs(spark, tables_dir)
+    langs = detect(pairs.select("post_id", "text").dropDuplicates(["post_id"]), build_language_profiles(spark, tables_dir))
+    return (
+        pairs.join(langs, "post_id")
+        .groupBy("cashtag", "lang", "sentiment")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.approx import approx_top_words as top
+
+    return top(filter_words(spark, tables_dir), TOP_K)
+
+
+def approx_hourly_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.approx import approx_hourly_authors as authors
+
+    return authors(report_pairs(spark, tables_dir, with_user=True))
+
+
+def approx_retweet_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.approx import approx_retweet_quantiles as quantiles
+
+    return quantiles(report_pairs(spark, tables_dir))
+
+
+def sentiment_price_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.market import sentiment_price_daily as daily
+    from tickerlens.plans.prices import current_bars
+
+    return daily(current_posts(spark, tables_dir), current_bars(spark, tables_dir))
+
+
+def sentiment_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerlens.operators.market import sentiment_price_correlation as correlation
+
+    return correlation(sentiment_price_daily(spark, tables_dir))

@@ -108,3 +108,47 @@ SELECT id AS post_id, created_at, first_received_at,
   CAST(floor((epoch_us(first_received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM f WHERE epoch_us(first_received_at) - epoch_us(created_at) > CAST(3600 AS BIGINT) * 1000000
 """
+
+LANG_CTE = r""",
+samples AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sample_id) AS rn FROM lang_samples
+                 WHERE lang IS NOT NULL) WHERE rn = 1),
+spos AS (
+  SELECT lang, lower(text) AS t, unnest(range(1, length(lower(text)) + 1)) AS i
+  FROM samples WHERE length(text) > 0),
+sgrams AS (
+  SELECT lang, substring(t, i, n) AS gram
+  FROM (SELECT *, unnest([1, 2, 3]) AS n FROM spos) WHERE i + n - 1 <= length(t)),
+gc AS (SELECT lang, gram, count(*) AS c FROM sgrams GROUP BY ALL),
+tot AS (SELECT lang, sum(c) AS total FROM gc GROUP BY lang),
+vocab AS (SELECT DISTINCT gram FROM gc),
+nv AS (SELECT count(*) AS v FROM vocab),
+grid AS (SELECT l.lang, g.gram FROM (SELECT DISTINCT lang FROM gc) l, vocab g),
+profiles AS (
+  SELECT grid.lang, grid.gram,
+    CAST(round(ln((coalesce(gc.c, 0) + 1) / CAST(tot.total + nv.v AS DOUBLE)) * 1000) AS BIGINT) AS weight
+  FROM grid LEFT JOIN gc ON gc.lang = grid.lang AND gc.gram = grid.gram
+  JOIN tot ON tot.lang = grid.lang, nv),
+ppos AS (
+  SELECT id, lower(text) AS t, unnest(range(1, length(lower(text)) + 1)) AS i
+  FROM cur WHERE length(text) > 0),
+pgrams AS (
+  SELECT id, substring(t, i, n) AS gram
+  FROM (SELECT *, unnest([1, 2, 3]) AS n FROM ppos) WHERE i + n - 1 <= length(t)),
+lscores AS (
+  SELECT g.id, p.lang, sum(p.weight) AS score FROM pgrams g JOIN profiles p ON p.gram = g.gram GROUP BY ALL),
+best AS (
+  SELECT id, lang FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, lang) AS r FROM lscores) WHERE r = 1),
+langs AS (
+  SELECT c.id AS post_id, coalesce(b.lang, 'unknown') AS lang FROM cur c LEFT JOIN best b ON b.id = c.id)
+"""
+
+BUILD_LANGUAGE_PROFILES_SQL = "WITH " + POSTS_CTE + LANG_CTE + "SELECT lang, gram, weight FROM profiles"
+
+DETECT_LANGUAGE_SQL = "WITH " + POSTS_CTE + LANG_CTE + "SELECT post_id, lang FROM langs"
+
+SENTIMENT_COUNTS_BY_LANGUAGE_SQL = "WITH " + POSTS_CTE + LANG_CTE + """
+SELECT s.cashtag, l.lang, s.sentiment, count(*) AS n
+FROM slices s JOIN langs l ON l.post_id = s.post_id GROUP BY ALL
+"""
