@@ -7,9 +7,9 @@ of ``l`` and ``V`` the number of distinct grams (add-one smoothing).
 Integer weights make every score an exact sum, so ties are real ties.
 
 Detection explodes each post into its grams, joins them with the profile
-table (small: one row per language and known gram, broadcast when its
-size estimate allows), sums per post and language with map-side combine,
-and takes the best language, ties to the smallest code.
+table pivoted to one row per gram (small: one row per known gram, broadcast
+when its size estimate allows), sums every language's weight per post with
+map-side combine, and takes the best language, ties to the smallest code.
 """
 
 from __future__ import annotations
@@ -42,18 +42,41 @@ def build_language_profiles(samples: DataFrame) -> DataFrame:
     return joined.select("lang", "gram", F.round(F.log(ratio) * 1000).cast("long").alias("weight"))
 
 
-def language_scores(posts: DataFrame, profiles: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
-    """``(key, lang, score)`` for posts with at least one known gram."""
-    grams = explode_char_grams(posts, [key], text)
-    return grams.join(profiles, "gram").groupBy(key, "lang").agg(F.sum("weight").alias("score"))
+def wide_profiles(profiles: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per gram with a weight column ``w0, w1, ...`` per language.
 
+    Returns the table and the language codes in column order (sorted).
+    """
+    langs = sorted(r.lang for r in profiles.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
+    if len(langs) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    wide = profiles.groupBy("gram").pivot("lang", langs).agg(F.first("weight"))
+    return wide.select("gram", *[F.col(f"`{l}`").alias(f"w{i}") for i, l in enumerate(langs)]), langs
 
-def detect_language(posts: DataFrame, profiles: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
-    """``(key, lang)``: the best-scoring language, or ``unknown``."""
-    scores = language_scores(posts, profiles, key, text)
-    best = scores.groupBy(key).agg(
-        F.min_by("lang", F.struct(-F.col("score"), F.col("lang"))).alias("lang")
+
+def language_scores(posts: DataFrame, profiles: DataFrame, key: str = "post_id", text: str = "text") -> tuple[DataFrame, list[str]]:
+    """Per post, the summed weight of every language (``s0, s1, ...``);
+    all null when none of its grams is known."""
+    wide, langs = wide_profiles(profiles)
+    weights = [f"w{i}" for i in range(len(langs))]
+    known = explode_char_grams(posts, [key], text).join(wide, "gram").select(key, *weights)
+    blank = posts.select(key, *[F.lit(None).cast("long").alias(w) for w in weights])
+    scores = known.unionByName(blank).groupBy(key).agg(
+        *[F.sum(w).alias(f"s{i}") for i, w in enumerate(weights)]
     )
-    return posts.select(key).join(best, key, "left").select(
-        key, F.coalesce(F.col("lang"), F.lit(UNKNOWN)).alias("lang")
+    return scores, langs
+
+
+def detect_language(posts: DataFrame, profiles: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
+    """``(key, lang)``: the best-scoring language, or ``unknown``.
+
+    Each gram occurrence joins one profile row carrying every language's
+    weight, and one grouped sum per post adds them up; ties go to the
+    smallest language code.
+    """
+    scores, langs = language_scores(posts, profiles, key, text)
+    ranked = F.sort_array(
+        F.array(*[F.struct((-F.col(f"s{i}")).alias("neg_score"), F.lit(l).alias("lang")) for i, l in enumerate(langs)])
     )
+    best = F.when(F.col("s0").isNotNull(), ranked[0]["lang"]).otherwise(F.lit(UNKNOWN))
+    return scores.select(key, best.alias("lang"))

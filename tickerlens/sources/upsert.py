@@ -1,7 +1,9 @@
 """Merge rows into a partitioned Parquet table by key.
 
 Only the partitions the merge affects are read and rewritten, with Spark's
-dynamic partition overwrite; the rest of the table is untouched.  The
+dynamic partition overwrite; the rest of the table is untouched.  Writes
+are rebalanced by the partition column, so each partition gets few files
+while adaptive execution still splits a partition that holds many rows.  The
 merged partitions are first written to a staging folder, so the table is
 never read and overwritten by the same job, and a failed run leaves it as
 it was.  Re-running a merge with the same rows changes nothing.
@@ -62,7 +64,7 @@ def upsert(
     updates.write.mode("errorifexists").parquet(f"{stage}/updates")
     updates = spark.read.schema(schema).parquet(f"{stage}/updates")
     if is_empty_or_missing(spark, path):
-        updates.write.mode("append").partitionBy(partition_by).parquet(path)
+        updates.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
         return
     stored = spark.read.schema(schema).parquet(path)
     touched_df = updates.select(partition_by)
@@ -96,9 +98,12 @@ def upsert(
             .withColumn(SUPERSEDED, F.lit(True))
         )
         merged = merged.unionByName(left_behind)
-    merged.write.mode("errorifexists").partitionBy(partition_by).parquet(f"{stage}/merged")
+    merged.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(
+        f"{stage}/merged"
+    )
     (
         spark.read.schema(schema).parquet(f"{stage}/merged")
+        .hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

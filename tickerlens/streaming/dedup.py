@@ -43,7 +43,8 @@ def dedup_batch(batch: DataFrame, out_path: str, retention_days: int = 7) -> Non
         horizon = (earliest - dt.timedelta(days=retention_days + 1)).date()
         seen = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path).filter(F.col("day") >= F.lit(horizon))
         first = first.join(seen.select("id"), "id", "left_anti")
-    first.select(*STATUS_COLUMNS, "day").write.mode("append").partitionBy("day").parquet(out_path)
+    out = first.select(*STATUS_COLUMNS, "day").hint("rebalance", "day")
+    out.write.mode("append").partitionBy("day").parquet(out_path)
 
 
 def start_dedup(statuses: DataFrame, out_path: str, checkpoint: str, retention_days: int = 7, available_now: bool = True) -> StreamingQuery:
