@@ -154,3 +154,17 @@ def test_price_jobs_end_to_end(spark, odd, scratch):
 
     folders = sorted(os.listdir(exports.price_index))
     assert all(f.startswith("symbol=") or f.startswith("_") or f.startswith(".") for f in folders)
+
+
+def test_prediction_error_is_brute_force_error(spark, sf001):
+    preds = prices.predict_close(spark, sf001).collect()
+    by = {}
+    for r in preds:
+        by.setdefault(r.symbol, []).append(r.prediction - r.label)
+    got = {r.symbol: r for r in reg.prediction_error(spark.createDataFrame(preds)).collect()}
+    assert set(got) == set(by)
+    for sym, errs in by.items():
+        e = np.array(errs)
+        assert got[sym].n_rows == len(e)
+        assert got[sym].rmse == pytest.approx(float(np.sqrt(np.mean(e * e))), rel=1e-9)
+        assert got[sym].mae == pytest.approx(float(np.mean(np.abs(e))), rel=1e-9)

@@ -39,3 +39,7 @@ def test_price_query_matches_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     fn, statement, keys = CASES[name]
     assert_matches(fn(spark, tables), duck(tables), statement, keys)
+
+
+def test_next_day_scorecard_matches_sql(spark, odd):
+    assert_matches(prices.next_day_scorecard(spark, odd), duck(odd), sql.NEXT_DAY_SCORECARD_SQL, ["symbol"])

@@ -113,3 +113,23 @@ def daily_signal_breadth(index: DataFrame) -> DataFrame:
         F.count(F.when(F.col("signal") == 0, 1)).alias("n_hold"),
     )
     return agg.withColumn("net", F.col("n_buy") - F.col("n_sell"))
+
+
+def next_day_scorecard(index: DataFrame) -> DataFrame:
+    """How often each symbol's signal called the next trading row's move.
+
+    The same-day score cannot measure foresight, since the votes see the
+    day's own close; this pairs each signal with the direction of the
+    following row of the index (the next bar's ``label``).  Rows without a
+    next row or with a hold signal are not scored.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    paired = index.select("symbol", "signal", F.lead("label", 1).over(w).alias("next_label"))
+    called = paired.filter((F.col("signal") != 0) & F.col("next_label").isNotNull())
+    agg = called.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count(F.when(F.col("signal") == F.col("next_label"), 1)).alias("n_right"),
+    )
+    return agg.withColumn("next_day_hit_rate", F.col("n_right").cast("double") / F.col("n_calls"))

@@ -202,3 +202,15 @@ def model_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = fresh_dir(spark, "models")
     price_jobs.model_training_job(spark, training, models)
     return price_jobs.model_scoring_job(spark, training, models, fresh_dir(spark, "predictions"))
+
+
+def next_day_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals of the uncapped index scored against the next row's move."""
+    return sig.next_day_scorecard(price_index_full_history(spark, tables_dir))
+
+
+def prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample error of each symbol's fitted price model."""
+    from tickerlens.operators import regression as reg
+
+    return reg.prediction_error(predict_close(spark, tables_dir))

@@ -163,3 +163,11 @@ PREVIEW_FIRST_ROWS_SQL = "WITH " + BARS_CTE + """
 SELECT symbol, trade_date, open, high, low, close, adj_close, volume, loaded_at
 FROM bars ORDER BY symbol, trade_date LIMIT 10
 """
+
+NEXT_DAY_SCORECARD_SQL = UNCAPPED + """,
+paired AS (
+  SELECT symbol, signal, lead(label) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_label FROM idx)
+SELECT symbol, count(*) AS n_calls, count(*) FILTER (WHERE signal = next_label) AS n_right,
+  count(*) FILTER (WHERE signal = next_label) * 1.0 / count(*) AS next_day_hit_rate
+FROM paired WHERE signal <> 0 AND next_label IS NOT NULL GROUP BY symbol
+"""
