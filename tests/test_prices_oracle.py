@@ -43,3 +43,30 @@ def test_price_query_matches_sql(spark, request, folder, name):
 
 def test_next_day_scorecard_matches_sql(spark, odd):
     assert_matches(prices.next_day_scorecard(spark, odd), duck(odd), sql.NEXT_DAY_SCORECARD_SQL, ["symbol"])
+
+
+def test_checked_unique_fails_on_repeated_key(spark):
+    from tickerlens.operators.bars import checked_unique
+
+    df = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2)], "symbol string, trade_date int")
+    with pytest.raises(Exception, match="duplicate key"):
+        checked_unique(df, ["symbol", "trade_date"]).collect()
+    assert checked_unique(df.distinct(), ["symbol", "trade_date"]).count() == 2
+
+
+@pytest.mark.parametrize("zone,ansi", [("America/Los_Angeles", "false"), ("Asia/Kolkata", "true")])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, odd, zone, ansi):
+    from tickerlens.plans import posts as post_plans
+    from tickerlens.plans import posts_sql
+
+    before = (spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled"))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        con = duck(odd)
+        assert_matches(prices.price_index(spark, odd), con, sql.PRICE_INDEX_SQL, ["symbol", "trade_date"])
+        assert_matches(post_plans.sentiment_counts(spark, odd), con, posts_sql.SENTIMENT_COUNTS_SQL, ["cashtag", "sentiment", "timeslice"])
+        assert_matches(post_plans.parse_created_at_query(spark, odd), con, posts_sql.PARSE_CREATED_AT_SQL, ["id"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before[0])
+        spark.conf.set("spark.sql.ansi.enabled", before[1])

@@ -60,6 +60,22 @@ def quarantine_bars(deliveries: DataFrame) -> DataFrame:
     return rejected_bars(latest_deliveries(deliveries))
 
 
+def checked_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` unchanged, failing at run time if ``keys`` repeat.
+
+    The check is a count over a window on the key.  Applied to a frame
+    grouped by that key it needs no shuffle of its own, only a sort within
+    the existing partitions.
+    """
+    from pyspark.sql import Window
+
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    label = F.concat_ws(", ", *[F.col(k).cast("string") for k in keys])
+    failed = F.raise_error(F.concat(F.lit("duplicate key: "), label))
+    checked = df.withColumn("_key_ok", F.when(n > 1, failed.cast("boolean")).otherwise(F.lit(True)))
+    return checked.filter(F.col("_key_ok")).drop("_key_ok")
+
+
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that occur more than once; empty when ``keys`` is unique."""
     return df.groupBy(*keys).count().filter(F.col("count") > 1)

@@ -69,6 +69,7 @@ def price_index_job(spark: SparkSession, bars_path: str, out_dir: str, stage_dir
     latest = bar_ops.latest_deliveries(read_daily_bars(spark, bars_path))
     latest.write.mode("errorifexists").parquet(f"{stage}/latest")
     latest = spark.read.parquet(f"{stage}/latest")
+    bar_ops.assert_unique(latest, bar_ops.KEY)
     bar_ops.rejected_bars(latest).write.mode("errorifexists").parquet(out.quarantine)
     bars = bar_ops.valid_bars(latest)
 

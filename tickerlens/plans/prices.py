@@ -20,13 +20,18 @@ def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One valid current bar per symbol and trading day."""
-    return current_bars(spark, tables_dir)
+    """One valid current bar per symbol and trading day, key checked unique."""
+    return bar_ops.checked_unique(current_bars(spark, tables_dir), bar_ops.KEY)
 
 
 def quarantine_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys whose latest delivery fails validation, with the reason."""
-    return bar_ops.quarantine_bars(Tables(spark, tables_dir).daily_bars())
+    """Write the keys whose latest delivery fails validation, with the
+    reason, to a fresh Parquet table and return it."""
+    from tickerlens.config import fresh_dir
+
+    path = fresh_dir(spark, "quarantine")
+    bar_ops.quarantine_bars(Tables(spark, tables_dir).daily_bars()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def lagged_close(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,11 +61,13 @@ def upsert(
     if not partition_from_key:
         updates = updates.withColumn(SUPERSEDED, F.lit(False))
     schema = updates.schema
-    updates.write.mode("errorifexists").parquet(f"{stage}/updates")
-    updates = spark.read.schema(schema).parquet(f"{stage}/updates")
     if is_empty_or_missing(spark, path):
         updates.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
         return
+    updates.write.mode("errorifexists").parquet(f"{stage}/updates")
+    updates = spark.read.schema(schema).parquet(f"{stage}/updates")
+    if updates.isEmpty():
+        return
     stored = spark.read.schema(schema).parquet(path)
     touched_df = updates.select(partition_by)
     if not partition_from_key:
@@ -103,7 +105,6 @@ def upsert(
     )
     (
         spark.read.schema(schema).parquet(f"{stage}/merged")
-        .hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
