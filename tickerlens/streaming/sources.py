@@ -12,15 +12,17 @@ def status_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """An unbounded frame of status deliveries landing in ``folder``.
 
-    Files are picked up in modification order with the fixed status
-    schema; ``file_glob`` restricts which file names count as input.
+    Files (Parquet, or JSON lines with ``file_format="json"``) are picked
+    up in modification order with the fixed status schema; ``file_glob``
+    restricts which file names count as input.
     """
     reader = spark.readStream.schema(schemas.STATUSES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.format(file_format).load(folder)
