@@ -112,3 +112,26 @@ def test_approx_top_words_within_error(spark, sf001):
                 assert w not in mine
         for w, f in mine.items():
             assert words[w] <= f <= words[w] + e
+
+
+def test_sentiment_model_held_out_accuracy(spark, sf001):
+    from tickerlens.operators.sentiment_model import apply_sentiment_model, train_sentiment_model
+
+    scored = posts.lexicon_scored_posts(spark, sf001).cache()
+    train, held = scored.randomSplit([0.8, 0.2], seed=11)
+    model = train_sentiment_model(train)
+    clear = held.filter((F.col("score") != 0) | (F.col("lexicon_words") == 0)).filter(F.col("text").isNotNull())
+    pred = apply_sentiment_model(model, clear).withColumnRenamed("sentiment", "predicted")
+    joined = pred.join(clear.select("post_id", "sentiment"), "post_id")
+    n = joined.count()
+    right = joined.filter(F.col("predicted") == F.col("sentiment")).count()
+    assert n > 100
+    assert right / n > 0.7
+
+
+def test_sentiment_model_labels_every_post(spark, odd):
+    out = posts.model_sentiment_labels(spark, odd)
+    rows = out.collect()
+    assert len(rows) == len({r.post_id for r in rows}) == posts.dedup_statuses(spark, odd).count()
+    assert {r.sentiment for r in rows} <= {"positive", "negative", "neutral"}
+    assert all(r.confidence is None or 0.0 <= r.confidence <= 1.0 for r in rows)

@@ -42,6 +42,16 @@ def score(text: Column, weights: Column) -> Column:
     return F.coalesce(total, F.lit(0)).cast("int")
 
 
+def lexicon_hits(text: Column, weights: Column) -> Column:
+    """How many letter runs of ``text`` are lexicon words."""
+    hits = F.aggregate(
+        letter_runs(text),
+        F.lit(0),
+        lambda acc, w: acc + F.when(F.try_element_at(weights, w).isNotNull(), 1).otherwise(0),
+    )
+    return F.coalesce(hits, F.lit(0))
+
+
 def label(score_col: Column) -> Column:
     return (
         F.when(score_col > 0, F.lit("positive"))

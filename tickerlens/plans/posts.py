@@ -180,3 +180,29 @@ def sentiment_price_correlation(spark: SparkSession, tables_dir: str) -> DataFra
     from tickerlens.operators.market import sentiment_price_correlation as correlation
 
     return correlation(sentiment_price_daily(spark, tables_dir))
+
+
+def lexicon_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts with lexicon score, label and number of lexicon words."""
+    latest = post_ops.latest_statuses(statuses(spark, tables_dir), ["id", "text", "received_at"])
+    weights = sent.lexicon_map(lexicon(spark, tables_dir))
+    text = F.col("text")
+    return latest.select(
+        F.col("id").alias("post_id"),
+        "text",
+        sent.score(text, weights).alias("score"),
+        sent.lexicon_hits(text, weights).alias("lexicon_words"),
+    ).withColumn("sentiment", sent.label(F.col("score")))
+
+
+def model_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current post labelled by a naive Bayes model trained on the
+    posts the lexicon labels clearly."""
+    from tickerlens.config import fresh_dir
+    from tickerlens.operators.sentiment_model import apply_sentiment_model, train_sentiment_model
+
+    path = fresh_dir(spark, "scored-posts")
+    lexicon_scored_posts(spark, tables_dir).write.parquet(path)
+    scored = spark.read.parquet(path)
+    model = train_sentiment_model(scored)
+    return apply_sentiment_model(model, scored)
