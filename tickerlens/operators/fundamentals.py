@@ -77,8 +77,8 @@ def screen_bad(ratios: DataFrame) -> DataFrame:
 
 
 def screen_good(ratios: DataFrame, as_written: bool = False) -> DataFrame:
-    """The good screen; ``as_written=True`` repeats the bad screen's test,
-    as the original job did."""
+    """The good screen; ``as_written=True`` applies the bad screen's test
+    instead, for comparison with outputs produced that way."""
     return ratios.filter(bad_condition() if as_written else good_condition())
 
 
