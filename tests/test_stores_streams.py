@@ -164,3 +164,20 @@ def test_post_moving_to_another_day_is_stored_once(spark, scratch):
     assert got == {1: (dt.date(2023, 10, 3), 5), 2: (dt.date(2023, 10, 2), 1), 3: (dt.date(2023, 10, 4), 0)}
     store.upsert(df.filter("received_at < '2023-10-03'"), weights)  # an older delivery never wins
     assert {r.post_id: (r.day, r.retweet_count) for r in store.posts(spark).collect()} == got
+
+
+def test_post_store_with_fixed_times_reads_only_touched_days(spark, odd, scratch):
+    tables = Tables(spark, odd)
+    weights = lexicon_map(tables.sentiment_lexicon())
+    statuses = tables.statuses()
+    ids_with_one_time = statuses.groupBy("id").agg(F.countDistinct("created_at").alias("n")).filter("n <= 1").select("id")
+    steady = statuses.join(ids_with_one_time, "id", "left_semi")
+    lo, hi = steady.agg(F.min("received_at"), F.max("received_at")).first()
+    cutoff = lo + (hi - lo) / 2
+    fixed = PostStore(f"{scratch}/fixed", times_may_change=False)
+    moving = PostStore(f"{scratch}/moving")
+    for store in (fixed, moving):
+        store.upsert(steady.filter(F.col("received_at") <= F.lit(cutoff)), weights)
+        store.upsert(steady.filter(F.col("received_at") > F.lit(cutoff)), weights)
+    assert sorted(fixed.posts(spark).collect()) == sorted(moving.posts(spark).collect())
+    assert fixed.posts(spark).count() == steady.select("id").distinct().count()

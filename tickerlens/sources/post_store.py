@@ -60,14 +60,24 @@ def store_rows(statuses: DataFrame, weights: Column) -> DataFrame:
 
 
 class PostStore:
-    def __init__(self, path: str):
+    """The store at ``path``.
+
+    ``times_may_change=True`` (the default) finds a post's stored row in
+    any day, by a semi-join of the store's ids with the new ids, so a
+    delivery that corrects the creation time moves the post.  A feed
+    whose creation times never change can pass False: merges then read
+    only the days the new deliveries fall into.
+    """
+
+    def __init__(self, path: str, times_may_change: bool = True):
         self.path = path
+        self.times_may_change = times_may_change
 
     def upsert(self, statuses: DataFrame, weights: Column) -> None:
         """Merge raw status deliveries; the latest ``received_at`` wins."""
         upsert(
             store_rows(statuses, weights), self.path, ["post_id"], "day",
-            newer="received_at", partition_from_key=False,
+            newer="received_at", partition_from_key=not self.times_may_change, track_superseded=True,
         )
 
     def read(self, spark: SparkSession, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:

@@ -47,6 +47,7 @@ def upsert(
     partition_by: str,
     newer: str | None = None,
     partition_from_key: bool = True,
+    track_superseded: bool | None = None,
     stage_dir: str | None = None,
 ) -> None:
     """Merge ``updates`` (unique on ``keys``) into the table at ``path``.
@@ -54,11 +55,14 @@ def upsert(
     A new row replaces the stored row with the same keys; with ``newer``
     set, only when its ``newer`` value is at least the stored one.  With
     ``partition_from_key=False`` the table carries a boolean ``superseded``
-    column (added here) and readers must filter on it.
+    column (added here) and readers must filter on it; ``track_superseded``
+    keeps that column even for merges that search only touched partitions
+    (it is always on when ``partition_from_key=False``).
     """
+    track_superseded = bool(track_superseded) or not partition_from_key
     spark = updates.sparkSession
     stage = stage_dir or fresh_dir(spark, "upsert-stage")
-    if not partition_from_key:
+    if track_superseded:
         updates = updates.withColumn(SUPERSEDED, F.lit(False))
     schema = updates.schema
     if is_empty_or_missing(spark, path):
@@ -78,7 +82,7 @@ def upsert(
     if len(touched) > MAX_TOUCHED_PARTITIONS:
         raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
     current = stored.filter(_partition_filter([r[0] for r in touched], partition_by))
-    live_current = current if partition_from_key else current.filter(~F.col(SUPERSEDED))
+    live_current = current.filter(~F.col(SUPERSEDED)) if track_superseded else current
     winners = updates
     if newer:
         old = live_current.select(*keys, F.col(newer).alias("_stored"))
