@@ -9,10 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlens.config import fresh_dir
 from tickerlens.operators import bars as bar_ops
 from tickerlens.operators import indicators as ind
+from tickerlens.operators import regression as reg
 from tickerlens.operators import signals as sig
-from tickerlens.sources.tables import Tables
+from tickerlens.operators.preview import preview
+from tickerlens.plans import price_jobs
+from tickerlens.sources.exports import write_csv
+from tickerlens.sources.model_store import ModelStore
+from tickerlens.sources.tables import Tables, table_path
 
 
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,8 +33,6 @@ def load_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the keys whose latest delivery fails validation, with the
     reason, to a fresh Parquet table and return it."""
-    from tickerlens.config import fresh_dir
-
     path = fresh_dir(spark, "quarantine")
     bar_ops.quarantine_bars(Tables(spark, tables_dir).daily_bars()).write.parquet(path)
     return spark.read.parquet(path)
@@ -117,8 +121,6 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_first_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` current bars by symbol, then date."""
-    from tickerlens.operators.preview import preview
-
     return preview(current_bars(spark, tables_dir), ["symbol", "trade_date"], n)
 
 
@@ -126,35 +128,24 @@ def preview_first_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators import regression as reg
-
     return reg.feature_vectors(sig.training_table(current_bars(spark, tables_dir)))
 
 
 def train_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators import regression as reg
-
     return reg.train_regression(feature_vectors(spark, tables_dir))
 
 
 def predict_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators import regression as reg
-
     examples = feature_vectors(spark, tables_dir)
     return reg.predict_close(examples, reg.train_regression(examples))
 
 
 def price_model_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators import regression as reg
-
     return reg.gradient_descent(feature_vectors(spark, tables_dir))
 
 
 def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the models, save them to a fresh folder and read them back."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.sources.model_store import ModelStore
-
     store = ModelStore(fresh_dir(spark, "models"))
     store.save(train_regression(spark, tables_dir))
     return store.load(spark)
@@ -162,21 +153,13 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the training table per symbol without a header, read it back."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.plans.price_jobs import read_training_export as read_export
-    from tickerlens.sources.exports import write_csv
-
     path = fresh_dir(spark, "training-export")
     write_csv(training_table(spark, tables_dir), path, "symbol", ["trade_date"])
-    return read_export(spark, path)
+    return price_jobs.read_training_export(spark, path)
 
 
 def price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole prices job into a fresh output folder; returns the index."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.plans import price_jobs
-    from tickerlens.sources.tables import table_path
-
     return price_jobs.price_index_job(
         spark, table_path(tables_dir, "daily_bars"), fresh_dir(spark, "price-index-job")
     )
@@ -184,10 +167,6 @@ def price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices job, then training from its export; returns the saved models."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.plans import price_jobs
-    from tickerlens.sources.tables import table_path
-
     out = fresh_dir(spark, "price-index-job")
     price_jobs.price_index_job(spark, table_path(tables_dir, "daily_bars"), out)
     return price_jobs.model_training_job(
@@ -197,10 +176,6 @@ def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices job, training and scoring; returns the written predictions."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.plans import price_jobs
-    from tickerlens.sources.tables import table_path
-
     out = fresh_dir(spark, "price-index-job")
     price_jobs.price_index_job(spark, table_path(tables_dir, "daily_bars"), out)
     training = price_jobs.PriceExports(out).training
@@ -216,6 +191,4 @@ def next_day_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-sample error of each symbol's fitted price model."""
-    from tickerlens.operators import regression as reg
-
     return reg.prediction_error(predict_close(spark, tables_dir))
