@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.config import ensure_checkpoint_dir
 from tickerlens.functions.text import explode_char_grams
 
 # Most languages a profile table may hold; the language list is collected
@@ -29,7 +30,10 @@ def build_language_profiles(samples: DataFrame) -> DataFrame:
     """``(lang, gram, weight)`` for every language seen and every known gram."""
     labelled = samples.filter(F.col("lang").isNotNull()).dropDuplicates(["sample_id"])
     grams = explode_char_grams(labelled, ["lang"])
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+    # The counts feed four consumers (vocabulary size, language list,
+    # totals, weights): checkpoint them once instead of recomputing.
+    ensure_checkpoint_dir(samples.sparkSession)
+    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("total"))
     langs = [r.lang for r in totals.select("lang").limit(MAX_LANGUAGES + 1).collect()]
     if len(langs) > MAX_LANGUAGES:
@@ -57,7 +61,8 @@ def wide_profiles(profiles: DataFrame) -> tuple[DataFrame, list[str]]:
 def language_scores(posts: DataFrame, profiles: DataFrame, key: str = "post_id", text: str = "text") -> tuple[DataFrame, list[str]]:
     """Per post, the summed weight of every language (``s0, s1, ...``);
     all null when none of its grams is known."""
-    wide, langs = wide_profiles(profiles)
+    ensure_checkpoint_dir(profiles.sparkSession)
+    wide, langs = wide_profiles(profiles.checkpoint())
     weights = [f"w{i}" for i in range(len(langs))]
     known = explode_char_grams(posts, [key], text).join(wide, "gram").select(key, *weights)
     blank = posts.select(key, *[F.lit(None).cast("long").alias(w) for w in weights])
