@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import indicators as ind
 from tickerlens.operators import signals as sig
+from tickerlens.operators.bars import load_bars
 
 CLOSES = [95, 96, 97, 96, 98, 99, 100, 99, 101, 102, 103, 104, 104, 102, 99, 97, 95, 94, 96, 106, 108, 110, 112, 114]
 COLS = "symbol string, trade_date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), adj_close decimal(18,4), volume bigint, loaded_at timestamp"
@@ -114,3 +115,26 @@ def test_tokens_and_words(spark):
     stop = spark.createDataFrame([("AND ",), ("# comment",), ("",)], "word string")
     words = word_ops.filter_words(word_ops.sentiment_tokens(pairs), stop).collect()
     assert sorted((w.pos, w.word) for w in words) == [(2, "gains"), (4, "zorb"), (5, "four")]
+
+
+def test_index_ignores_input_order_and_partitioning(spark, odd):
+    from tickerlens.sources.tables import Tables
+
+    raw = Tables(spark, odd).daily_bars()
+    shuffled = raw.orderBy(F.rand(seed=3)).repartition(7)
+    base = sorted(sig.price_index(load_bars(raw)).collect())
+    assert sorted(sig.price_index(load_bars(shuffled)).collect()) == base
+
+
+def test_index_identities_and_ranges(spark, sf001):
+    from tickerlens.sources.tables import Tables
+
+    bars = load_bars(Tables(spark, sf001).daily_bars())
+    frame = sig.with_signal(ind.indicator_frame(bars).filter(F.col("i") >= 11))
+    bad = frame.filter(
+        (F.col("ma_pred") != F.col("pmo_pred"))
+        | ((F.col("volume") > 0) & (F.col("obv_pred") != F.when(F.col("label") == 1, 1).otherwise(0)))
+        | (F.col("rsi") < 0) | (F.col("rsi") > 100)
+        | ((F.col("signal") == 1) & (F.col("correct") != 1) & (F.col("volume") > 0))
+    )
+    assert bad.count() == 0
