@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from tickerlens.config import fresh_dir
 from tickerlens.operators import fundamentals as fun
-from tickerlens.sources.tables import Tables, read_filings
+from tickerlens.plans import prices
+from tickerlens.sources.exports import read_csv_by_position, write_csv
+from tickerlens.sources.tables import Tables, read_filings, table_path
 
 
 def current_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,9 +40,6 @@ def screens_job(spark: SparkSession, filings_path: str, out_dir: str) -> DataFra
     ``fiscal_year`` and the four ratios.  Fails if ``out_dir`` exists.
     Returns the written rows read back.
     """
-    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-    from tickerlens.sources.exports import read_csv_by_position, write_csv
 
     ratios = fun.fundamental_ratios(fun.load_filings(read_filings(spark, filings_path)))
     write_csv(fun.screens(ratios), out_dir, ["screen", "ticker"], ["fiscal_year"])
@@ -53,16 +54,11 @@ def screens_job(spark: SparkSession, filings_path: str, out_dir: str) -> DataFra
 
 def fundamentals_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole fundamentals job into a fresh output folder."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.sources.tables import table_path
-
     return screens_job(spark, table_path(tables_dir, "filings"), fresh_dir(spark, "screens"))
 
 
 def screened_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screened companies (latest fiscal year) beside their latest signal."""
-    from tickerlens.plans import prices
-
     return fun.screened_signals(
         fundamental_ratios(spark, tables_dir), prices.latest_signals(spark, tables_dir)
     )

@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.config import fresh_dir
 from tickerlens.functions.time import parse_created_at
+from tickerlens.operators import approx
+from tickerlens.operators import language as lang_ops
+from tickerlens.operators import market
 from tickerlens.operators import posts as post_ops
 from tickerlens.operators import sentiment as sent
 from tickerlens.operators import words as word_ops
+from tickerlens.operators.sentiment_model import apply_sentiment_model, train_sentiment_model
+from tickerlens.plans.prices import current_bars
+from tickerlens.sources.exports import lines, write_lines
 from tickerlens.sources.tables import Tables
 
 # The cashtags the reports follow and the report range (UTC, end exclusive).
@@ -109,9 +116,6 @@ def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts as comma-joined lines, written once per tracked tag."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.sources.exports import lines, write_lines
-
     rendered = lines(sentiment_counts(spark, tables_dir), ["sentiment", "sentimentcount", "timeslice"])
     path = fresh_dir(spark, "sentiment-lines")
     write_lines(rendered, path, by="cashtag")
@@ -126,24 +130,18 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.language import build_language_profiles as build
-
-    return build(Tables(spark, tables_dir).lang_samples())
+    return lang_ops.build_language_profiles(Tables(spark, tables_dir).lang_samples())
 
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.language import detect_language as detect
-
     latest = post_ops.latest_statuses(statuses(spark, tables_dir), ["id", "text", "received_at"])
     posts = latest.select(F.col("id").alias("post_id"), "text")
-    return detect(posts, build_language_profiles(spark, tables_dir))
+    return lang_ops.detect_language(posts, build_language_profiles(spark, tables_dir))
 
 
 def sentiment_counts_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.language import detect_language as detect
-
     pairs = report_pairs(spark, tables_dir)
-    langs = detect(pairs.select("post_id", "text").dropDuplicates(["post_id"]), build_language_profiles(spark, tables_dir))
+    langs = lang_ops.detect_language(pairs.select("post_id", "text").dropDuplicates(["post_id"]), build_language_profiles(spark, tables_dir))
     return (
         pairs.join(langs, "post_id")
         .groupBy("cashtag", "lang", "sentiment")
@@ -152,34 +150,23 @@ def sentiment_counts_by_language(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.approx import approx_top_words as top
-
-    return top(filter_words(spark, tables_dir), TOP_K)
+    return approx.approx_top_words(filter_words(spark, tables_dir), TOP_K)
 
 
 def approx_hourly_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.approx import approx_hourly_authors as authors
-
-    return authors(report_pairs(spark, tables_dir, with_user=True))
+    return approx.approx_hourly_authors(report_pairs(spark, tables_dir, with_user=True))
 
 
 def approx_retweet_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.approx import approx_retweet_quantiles as quantiles
-
-    return quantiles(report_pairs(spark, tables_dir))
+    return approx.approx_retweet_quantiles(report_pairs(spark, tables_dir))
 
 
 def sentiment_price_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.market import sentiment_price_daily as daily
-    from tickerlens.plans.prices import current_bars
-
-    return daily(current_posts(spark, tables_dir), current_bars(spark, tables_dir))
+    return market.sentiment_price_daily(current_posts(spark, tables_dir), current_bars(spark, tables_dir))
 
 
 def sentiment_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.operators.market import sentiment_price_correlation as correlation
-
-    return correlation(sentiment_price_daily(spark, tables_dir))
+    return market.sentiment_price_correlation(sentiment_price_daily(spark, tables_dir))
 
 
 def lexicon_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,9 +185,6 @@ def lexicon_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current post labelled by a naive Bayes model trained on the
     posts the lexicon labels clearly."""
-    from tickerlens.config import fresh_dir
-    from tickerlens.operators.sentiment_model import apply_sentiment_model, train_sentiment_model
-
     path = fresh_dir(spark, "scored-posts")
     lexicon_scored_posts(spark, tables_dir).write.parquet(path)
     scored = spark.read.parquet(path)

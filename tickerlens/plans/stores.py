@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from tickerlens.config import fresh_dir
 from tickerlens.operators import bars as bar_ops
+from tickerlens.operators.sentiment import lexicon_map
 from tickerlens.plans.posts import REPORT_END, REPORT_START, TOP_K, TRACKED_TAGS
+from tickerlens.plans.reports import sentiment_report, word_report
 from tickerlens.sources.bar_store import BarStore
 from tickerlens.sources.post_store import POST_STORE_COLUMNS, PostStore
 from tickerlens.sources.tables import Tables
+from tickerlens.streaming.dedup import read_deduplicated, start_dedup
+from tickerlens.streaming.enrich import ENRICHED_COLUMNS, start_enrich
+from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
+from tickerlens.streaming.ingest import start_post_ingest
 from tickerlens.streaming.sources import status_stream
 
 
@@ -41,8 +47,6 @@ def merge_bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store posts delivered up to a cutoff, then merge later deliveries."""
     tables = Tables(spark, tables_dir)
-    from tickerlens.operators.sentiment import lexicon_map
-
     statuses = tables.statuses()
     weights = lexicon_map(tables.sentiment_lexicon())
     cutoff = midpoint(statuses, "received_at")
@@ -54,8 +58,6 @@ def post_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_posts(spark: SparkSession, tables_dir: str) -> str:
     """Stream the statuses table into a fresh post store; return its path."""
-    from tickerlens.streaming.ingest import start_post_ingest
-
     store_path = fresh_dir(spark, "post-store")
     query = start_post_ingest(
         status_stream(spark, tables_dir, "statuses.parquet"),
@@ -73,23 +75,22 @@ def post_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_sentiment_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.plans.reports import sentiment_report
-
+    """Ingest the statuses into a post store, then write the hourly
+    sentiment lines per tracked tag for the report range."""
     store = ingest_posts(spark, tables_dir)
     return sentiment_report(spark, store, fresh_dir(spark, "sentiment-report"), TRACKED_TAGS, REPORT_START, REPORT_END)
 
 
 def post_word_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.plans.reports import word_report
-
+    """Ingest the statuses into a post store, then write the top words per
+    tracked tag and side for the report range."""
     store = ingest_posts(spark, tables_dir)
     stop = Tables(spark, tables_dir).stop_words()
     return word_report(spark, store, stop, fresh_dir(spark, "word-report"), TRACKED_TAGS, REPORT_START, REPORT_END, TOP_K)
 
 
 def stream_enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.streaming.enrich import ENRICHED_COLUMNS, start_enrich
-
+    """Every delivery naming a tracked tag, enriched, appended to a sink."""
     sink = fresh_dir(spark, "enriched-posts")
     query = start_enrich(
         status_stream(spark, tables_dir, "statuses.parquet"),
@@ -103,8 +104,7 @@ def stream_enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerlens.streaming.dedup import read_deduplicated, start_dedup
-
+    """The first-received delivery of every post, from the status stream."""
     out = fresh_dir(spark, "first-deliveries")
     query = start_dedup(status_stream(spark, tables_dir, "statuses.parquet"), out, fresh_dir(spark, "dedup-checkpoint"))
     query.awaitTermination()
@@ -113,9 +113,6 @@ def stream_dedup_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_hourly_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deliveries streamed into hourly windowed counts per tag and sentiment."""
-    from tickerlens.streaming.dedup import start_dedup
-    from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
-
     first = fresh_dir(spark, "first-deliveries")
     start_dedup(
         status_stream(spark, tables_dir, "statuses.parquet"), first, fresh_dir(spark, "dedup-checkpoint")
