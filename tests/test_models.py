@@ -168,3 +168,24 @@ def test_prediction_error_is_brute_force_error(spark, sf001):
         assert got[sym].n_rows == len(e)
         assert got[sym].rmse == pytest.approx(float(np.sqrt(np.mean(e * e))), rel=1e-9)
         assert got[sym].mae == pytest.approx(float(np.mean(np.abs(e))), rel=1e-9)
+
+
+def test_held_out_error_matches_numpy(spark, sf001):
+    examples = prices.feature_vectors(spark, sf001)
+    got = {r.symbol: r for r in reg.held_out_error(examples).collect()}
+    rows = {}
+    for r in examples.collect():
+        rows.setdefault(r.symbol, []).append((r.trade_date, r.label, r.features))
+    for sym, data in rows.items():
+        data.sort()
+        k = int(np.floor(len(data) * 0.8))
+        if k == 0 or k == len(data):
+            assert sym not in got
+            continue
+        x = np.array([d[2] for d in data])
+        y = np.array([d[1] for d in data])
+        w = np.linalg.lstsq(x[:k], y[:k], rcond=None)[0]
+        e = x[k:] @ w - y[k:]
+        assert (got[sym].n_train, got[sym].n_test) == (k, len(data) - k)
+        assert got[sym].rmse == pytest.approx(float(np.sqrt(np.mean(e * e))), rel=1e-6)
+        assert got[sym].mae == pytest.approx(float(np.mean(np.abs(e))), rel=1e-6)

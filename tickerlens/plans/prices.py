@@ -192,3 +192,8 @@ def next_day_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-sample error of each symbol's fitted price model."""
     return reg.prediction_error(predict_close(spark, tables_dir))
+
+
+def model_held_out_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-sample error: each symbol trained on its earliest 80% of days."""
+    return reg.held_out_error(feature_vectors(spark, tables_dir))
