@@ -70,3 +70,7 @@ def test_results_do_not_depend_on_session_zone_or_ansi(spark, odd, zone, ansi):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before[0])
         spark.conf.set("spark.sql.ansi.enabled", before[1])
+
+
+def test_quarantine_summary_matches_sql(spark, odd):
+    assert_matches(prices.quarantine_summary(spark, odd), duck(odd), sql.QUARANTINE_SUMMARY_SQL, ["symbol", "month", "reason"])

@@ -86,3 +86,10 @@ def assert_unique(df: DataFrame, keys: list[str]) -> None:
     dup = duplicate_keys(df, keys).limit(1).collect()
     if dup:
         raise ValueError(f"key {keys} is not unique, e.g. {dup[0].asDict()}")
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected current bars per symbol, trading month and reason."""
+    return rejected.groupBy(
+        "symbol", F.trunc("trade_date", "month").alias("month"), "reason"
+    ).agg(F.count(F.lit(1)).alias("n_bars"))

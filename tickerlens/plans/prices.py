@@ -197,3 +197,8 @@ def prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_held_out_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-sample error: each symbol trained on its earliest 80% of days."""
     return reg.held_out_error(feature_vectors(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of rejected bars per symbol, month and reason (feed quality)."""
+    return bar_ops.quarantine_summary(bar_ops.quarantine_bars(Tables(spark, tables_dir).daily_bars()))

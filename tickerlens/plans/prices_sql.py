@@ -171,3 +171,8 @@ SELECT symbol, count(*) AS n_calls, count(*) FILTER (WHERE signal = next_label)
   count(*) FILTER (WHERE signal = next_label) * 1.0 / count(*) AS next_day_hit_rate
 FROM paired WHERE signal <> 0 AND next_label IS NOT NULL GROUP BY symbol
 """
+
+QUARANTINE_SUMMARY_SQL = "WITH q AS (" + QUARANTINE_BARS_SQL + """)
+SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS month, reason, count(*) AS n_bars
+FROM q GROUP BY ALL
+"""
