@@ -60,7 +60,8 @@ def lines(df: DataFrame, columns: list[str], sep: str = ",") -> DataFrame:
 
 def write_lines(df: DataFrame, path: str, by: str | None = None) -> None:
     """Write the ``line`` column as text, one folder per value of ``by``."""
-    out = df.select(*( [by] if by else []), "line")
+    keys = [by] if by else []
+    out = df.select(*keys, "line")
     writer = out.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(by)
