@@ -67,3 +67,15 @@ def test_json_landed_statuses_stream(spark, odd, scratch):
     got = spark.table("landed_json")
     assert got.count() == 50
     assert got.schema == Tables(spark, odd).statuses().schema
+
+
+def test_stream_preview_shows_first_rows_per_batch(spark, odd, scratch):
+    from tickerlens.operators.preview import start_preview
+
+    statuses = Tables(spark, odd).statuses()
+    statuses.write.parquet(f"{scratch}/feed")
+    seen = []
+    stream = status_stream(spark, f"{scratch}/feed")
+    start_preview(stream, ["id", "received_at"], 5, show=lambda b, rows: seen.append(rows)).awaitTermination()
+    want = statuses.orderBy("id", "received_at").limit(5).collect()
+    assert [r.id for r in seen[0]] == [r.id for r in want]
