@@ -135,3 +135,16 @@ def test_sentiment_model_labels_every_post(spark, odd):
     assert len(rows) == len({r.post_id for r in rows}) == posts.dedup_statuses(spark, odd).count()
     assert {r.sentiment for r in rows} <= {"positive", "negative", "neutral"}
     assert all(r.confidence is None or 0.0 <= r.confidence <= 1.0 for r in rows)
+
+
+def test_large_lexicon_join_path_equals_inlined_map(spark, odd):
+    from tickerlens.operators import sentiment as sent
+    from tickerlens.sources.tables import Tables
+
+    tables = Tables(spark, odd)
+    texts = tables.statuses().select(F.col("id").alias("post_id"), "text").dropDuplicates(["post_id"])
+    lexicon = tables.sentiment_lexicon()
+    inline = {r.post_id: (r.score, r.sentiment) for r in sent.score_sentiment(texts, lexicon).collect()}
+    joined = {r.post_id: (r.score, r.sentiment) for r in sent.score_by_join(texts, lexicon).collect()}
+    assert inline == joined
+    assert sent.lexicon_map(lexicon, limit=10) is None  # over the limit: the join path is taken
