@@ -24,11 +24,11 @@ def write_csv(
     Fails if ``path`` exists.  Rows are sorted within each task by the key
     and ``order_by``; a frame already clustered by the key (a window or
     aggregate output) is written without another shuffle.  With ``by=None``
-    a single file is written, which is only for small tables.
+    each task writes its own file.
     """
     keys = [by] if isinstance(by, str) else list(by or [])
     order = keys + list(order_by or [])
-    writer_df = df.coalesce(1) if not keys else df
+    writer_df = df
     if order:
         writer_df = writer_df.sortWithinPartitions(*order)
     writer = writer_df.write.mode("errorifexists").option("header", False)
