@@ -72,3 +72,13 @@ def test_load_filings_prefers_amendment_and_cleans_ticker(spark):
         ("ZORB", 2020): ("0000001-21-000009", 2.0),
         ("KVLT", 2020): ("0000001-21-000003", 6.0),
     }
+
+
+def test_screens_job_refuses_existing_folder_and_never_double_screens(spark, odd, scratch):
+    out = f"{scratch}/screens"
+    rows = plans.screens_job(spark, f"{odd}/filings.parquet", out).collect()
+    keys = [(r.ticker, r.fiscal_year) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert {r.screen for r in rows} <= {"bad", "good"}
+    with pytest.raises(Exception):
+        plans.screens_job(spark, f"{odd}/filings.parquet", out)
