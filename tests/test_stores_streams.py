@@ -181,3 +181,37 @@ def test_post_store_with_fixed_times_reads_only_touched_days(spark, odd, scratch
         store.upsert(steady.filter(F.col("received_at") > F.lit(cutoff)), weights)
     assert sorted(fixed.posts(spark).collect()) == sorted(moving.posts(spark).collect())
     assert fixed.posts(spark).count() == steady.select("id").distinct().count()
+
+
+def test_hourly_stream_lateness_bound(spark, scratch):
+    import os
+    import time as clock
+
+    from tickerlens import schemas
+    from tickerlens.streaming.dedup import start_dedup
+    from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
+
+    # Made-up posts: the second landing brings one post 19 days behind the newest
+    # post already seen (it may be left out) and one 2 days behind (it must count).
+    first_batch = [
+        (1, "Mon Nov 20 10:00:00 +0000 2023", "good $ZORB", 0, None, None, [], dt.datetime(2023, 11, 20, 10, 5)),
+    ]
+    second_batch = [
+        (2, "Wed Nov 01 10:00:00 +0000 2023", "good $ZORB", 0, None, None, [], dt.datetime(2023, 11, 20, 11)),
+        (3, "Sat Nov 18 10:00:00 +0000 2023", "bad $ZORB", 0, None, None, [], dt.datetime(2023, 11, 20, 12)),
+    ]
+    feed = f"{scratch}/feed"
+    spark.createDataFrame(first_batch, schemas.STATUSES).coalesce(1).write.parquet(f"{feed}/a")
+    clock.sleep(1.1)
+    spark.createDataFrame(second_batch, schemas.STATUSES).coalesce(1).write.parquet(f"{feed}/b")
+    os.utime(f"{feed}/b", None)
+    stream = spark.readStream.schema(schemas.STATUSES).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*")
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, weight int")
+    first, out = f"{scratch}/first", f"{scratch}/hourly"
+    start_dedup(stream, first, f"{scratch}/ckpt-first").awaitTermination()
+    counts = first_delivery_stream(spark, first)
+    start_hourly_counts(counts, lexicon, ["$ZORB"], out, f"{scratch}/ckpt", lateness="7 days").awaitTermination()
+    got = {(r.timeslice, r.sentiment): r.n for r in read_hourly_counts(spark, out).collect()}
+    assert got.get((dt.datetime(2023, 11, 20, 10), "positive")) == 1
+    assert got.get((dt.datetime(2023, 11, 18, 10), "negative")) == 1
+    assert got.get((dt.datetime(2023, 11, 1, 10), "positive")) in (None, 1)
