@@ -138,3 +138,28 @@ def test_index_identities_and_ranges(spark, sf001):
         | ((F.col("signal") == 1) & (F.col("correct") != 1) & (F.col("volume") > 0))
     )
     assert bad.count() == 0
+
+
+def test_cashtags_match_a_plain_python_reading(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from tickerlens.functions.text import cashtags
+
+    alphabet = st.sampled_from(list("$$$ZORBzorbKV1 .!\n​"))
+
+    @settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.text(alphabet=alphabet, max_size=25), min_size=1, max_size=20))
+    def check(texts):
+        rows = [(i, t) for i, t in enumerate(texts)]
+        got = {r.i: r.c for r in spark.createDataFrame(rows, "i int, t string").select("i", cashtags(F.col("t")).alias("c")).collect()}
+        for i, t in rows:
+            seen = []
+            for tag in re.findall(r"\$[A-Z]+", t.upper()):
+                if tag not in seen:
+                    seen.append(tag)
+            assert got[i] == seen
+
+    check()
