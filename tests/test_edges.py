@@ -163,3 +163,32 @@ def test_cashtags_match_a_plain_python_reading(spark):
             assert got[i] == seen
 
     check()
+
+
+def test_created_at_parse_round_trips_random_instants(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from tickerlens.functions.time import parse_created_at, utc_hour_text
+
+    offsets = st.sampled_from([0, 60, -300, 330, 540, -240, 345])
+
+    @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(st.integers(1_500_000_000, 1_800_000_000), offsets), min_size=1, max_size=30))
+    def check(items):
+        rows = []
+        for i, (secs, off) in enumerate(items):
+            tz = dt.timezone(dt.timedelta(minutes=off))
+            local = dt.datetime.fromtimestamp(secs, tz)
+            rows.append((i, local.strftime("%a %b %d %H:%M:%S %z %Y"), secs))
+        df = spark.createDataFrame(rows, "i int, s string, secs long")
+        out = df.select(
+            "i", "secs", F.unix_seconds(parse_created_at(F.col("s"))).alias("got"),
+            utc_hour_text(parse_created_at(F.col("s"))).alias("hour"),
+        ).collect()
+        for r in out:
+            assert r.got == r.secs
+            utc = dt.datetime.fromtimestamp(r.secs, dt.timezone.utc)
+            assert r.hour == utc.strftime("%Y-%m-%d %H:00:00")
+
+    check()
