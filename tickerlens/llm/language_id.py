@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm import words
 from tickerlens.llm.lattice import Lattice, Pieces
+from tickerlens.llm.staging import extended
 
 UNKNOWN = "und"
 #: Longer runs of letters are scored in chunks of this many, so that products stay in range.
@@ -165,5 +166,4 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [*batch.columns, names.take(pa.array(best)), pa.array(sure)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
-    schema = keep.schema.add("lang_pred", "string").add("score", "double")
-    return keep.mapInArrow(score, schema)
+    return keep.mapInArrow(score, extended(keep, "lang_pred string, score double"))

@@ -29,6 +29,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from tickerlens.llm import words
 from tickerlens.llm.lattice import Lattice, Pieces
+from tickerlens.llm.staging import extended
 
 #: Characters of the words composed at once; bounds working memory.
 CELLS = 1_000_000
@@ -256,7 +257,7 @@ def encode(docs: DataFrame, model: Transducer) -> DataFrame:
             )
 
     keep = docs.drop("pieces")
-    return keep.mapInArrow(run, keep.schema.add("pieces", "array<int>"))
+    return keep.mapInArrow(run, extended(keep, "pieces array<int>"))
 
 
 def decode(encoded: DataFrame, model: Transducer) -> DataFrame:
@@ -276,4 +277,4 @@ def decode(encoded: DataFrame, model: Transducer) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "decoded"])
 
     keep = encoded.drop("decoded")
-    return keep.mapInArrow(run, keep.schema.add("decoded", "string"))
+    return keep.mapInArrow(run, extended(keep, "decoded string"))

@@ -58,5 +58,5 @@ def spread(starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarr
 
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values[starts[i]:starts[i + 1]]`` for each i; empty ranges give 0."""
-    total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, axis=0)])
+    total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
     return total[starts[1:]] - total[starts[:-1]]
