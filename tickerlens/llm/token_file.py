@@ -33,12 +33,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerlens.llm import tokens, words
+from tickerlens.llm import tokens
+from tickerlens.llm.staging import attach, staged
 
 BLOCK = 512
 HEAD = 7
 #: Share of a block's ids that its bit width must fit.
 FITS = 0.9
+#: Ids of one segment, unless a single document has more.
+SEGMENT = 1 << 20
 #: Blocks packed at once; bounds working memory.
 CHUNK = 2048
 
@@ -124,33 +127,36 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
 
     Documents stand in ascending ``doc_id`` order, each followed by ``end_id``;
     a null or empty text is that id alone, and repeated rows are all written.
-    ``tokenizer`` is the text of a tokenizer's JSON file.  Each batch of
-    documents becomes a segment, so memory does not grow with the corpus.
+    ``tokenizer`` is the text of a tokenizer's JSON file.  Segments are
+    small, so memory does not grow with the corpus.
     """
 
+    def segment(part: int, number: int, doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        data, index = pack(ids)
+        held = [doc_ids.astype("<i8"), sizes.astype("<i4"), index.astype("<u4"), data]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64())]
+            + [pa.array([x.tobytes()], pa.binary()) for x in held],
+            ["part", "segment", "n_ids", "doc_ids", "doc_sizes", "index", "data"],
+        )
+
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         model = Tokenizer.from_str(tokenizer)
         part = TaskContext.get().partitionId()
-        for k, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        number = 0
+        for batch in batches:
             ids, starts = tokens.encode(model, batch.column(1))
             ids = np.insert(ids, starts[1:], end_id)
-            sizes = np.diff(starts) + 1
-            data, index = pack(ids)
-            held = [
-                batch.column(0).to_numpy().astype("<i8").tobytes(),
-                sizes.astype("<i4").tobytes(),
-                index.astype("<u4").tobytes(),
-                data.tobytes(),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([k], pa.int32()), pa.array([len(ids)], pa.int64())]
-                + [pa.array([x], pa.binary()) for x in held],
-                ["part", "segment", "n_ids", "doc_ids", "doc_sizes", "index", "data"],
-            )
+            ends = starts[1:] + np.arange(1, len(starts))
+            first = 0
+            while first < len(ends):
+                begin = int(ends[first - 1]) if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, begin + SEGMENT, side="right")))
+                doc_ids = batch.column(0).slice(first, last - first).to_numpy()
+                yield segment(part, number, doc_ids, np.diff(ends[first:last], prepend=begin), ids[begin : ends[last - 1]])
+                first, number = last, number + 1
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -176,8 +182,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         .join(parts, "part")
         .select("part", "segment", (F.col("part_start") + F.col("within")).alias("start"))
     )
-    # One narrow row per segment; Spark broadcasts it while it is small.
-    return found.join(starts, ["part", "segment"])
+    return attach(found, staged(starts, "segment-starts"), ["part", "segment"])
 
 
 def documents(segments: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from tickerlens.llm import words
 
-#: A printable ASCII word without "<" (special tokens hold one), split before its last punctuation.
-_PARTS = r"^(?P<head>(?:[!-;=-~]*[a-z0-9])?)(?P<tail>[!-/:;=-@\[-`{-~]*)$"
+#: A word of printable ASCII and Latin letters, split before its last punctuation.
+#: Words with "<" are left alone, since a special token starts with it.
+_PARTS = r"^(?P<head>(?:[!-;=-~À-ÖØ-öø-ÿ]*[a-z0-9À-ÖØ-öø-ÿ])?)(?P<tail>[!-/:;=-@\[-`{-~]*)$"
 #: Letters that stay letters, one for one, when the tokenizer lower-cases them.
 _LETTERS = "^[a-zà-öø-ÿÀ-ÖØ-Þ]+$"
 #: Runs of letters encoded as one string.
