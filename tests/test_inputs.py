@@ -79,3 +79,17 @@ def test_stream_preview_shows_first_rows_per_batch(spark, odd, scratch):
     start_preview(stream, ["id", "received_at"], 5, show=lambda b, rows: seen.append(rows)).awaitTermination()
     want = statuses.orderBy("id", "received_at").limit(5).collect()
     assert [r.id for r in seen[0]] == [r.id for r in want]
+
+
+def test_filing_years_written_as_decimals_or_period_ends(spark, scratch):
+    from pathlib import Path
+
+    # Made-up filings.
+    for name, lines in {
+        "years": ["Ticker Symbol,Period Ending,For Year", "AAA,2012-12-31,2012.0", "AAA,2013-12-31,2013.0"],
+        "ends": ["Ticker Symbol,Period Ending", "BBB,2012-12-31", "BBB,2013-12-31"],
+    }.items():
+        Path(scratch, name).mkdir()
+        Path(scratch, name, "filings.csv").write_text("\n".join(lines) + "\n")
+        found = fun.load_filings(read_fundamentals_csv(spark, f"{scratch}/{name}")).collect()
+        assert sorted(r.fiscal_year for r in found) == [2012, 2013]

@@ -67,7 +67,7 @@ def _numpy_descent(x, y, step=0.01, max_iter=10_000_000, tol=0.001):
     for t in range(1, max_iter + 1):
         grad = x.T @ (x @ w - y) / n
         new = w - step / np.sqrt(t) * grad
-        if not np.isfinite(new).all() or np.abs(new).max() > reg.DIVERGED:
+        if not np.isfinite(new).all():
             return None, t
         done = np.linalg.norm(new - w) < tol * max(1.0, np.linalg.norm(new))
         w = new
@@ -83,10 +83,12 @@ def test_descent_matches_row_by_row_descent(spark, sf001):
         y = np.array([r[0] for r in rows])
         x = np.array([r[1] for r in rows])
         w, iters = _numpy_descent(x, y)
-        assert got[sym].iterations == iters
         if w is None:
+            # The iteration that overflows depends on the order of additions.
             assert got[sym].weights is None
+            assert got[sym].iterations == pytest.approx(iters, rel=0.05)
         else:
+            assert got[sym].iterations == iters
             assert np.allclose(got[sym].weights, w, rtol=1e-6, atol=1e-9)
 
 

@@ -183,35 +183,40 @@ def test_post_store_with_fixed_times_reads_only_touched_days(spark, odd, scratch
     assert fixed.posts(spark).count() == steady.select("id").distinct().count()
 
 
-def test_hourly_stream_lateness_bound(spark, scratch):
-    import os
-    import time as clock
-
+def test_future_dated_post_does_not_close_hours(spark, scratch):
     from tickerlens import schemas
     from tickerlens.streaming.dedup import start_dedup
     from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
+    from tickerlens.streaming.sources import table_stream
 
-    # Made-up posts: the second landing brings one post 19 days behind the newest
-    # post already seen (it may be left out) and one 2 days behind (it must count).
-    first_batch = [
-        (1, "Mon Nov 20 10:00:00 +0000 2023", "good $ZORB", 0, None, None, [], dt.datetime(2023, 11, 20, 10, 5)),
-    ]
-    second_batch = [
-        (2, "Wed Nov 01 10:00:00 +0000 2023", "good $ZORB", 0, None, None, [], dt.datetime(2023, 11, 20, 11)),
-        (3, "Sat Nov 18 10:00:00 +0000 2023", "bad $ZORB", 0, None, None, [], dt.datetime(2023, 11, 20, 12)),
+    # Made-up posts: the first landing holds one that claims to be from 2026.
+    landings = [
+        [(1, "Mon Nov 20 10:00:00 +0000 2023", "good $ZORB", 20), (2, "Fri Nov 20 10:00:00 +0000 2026", "good $ZORB", 20)],
+        [(3, "Tue Nov 21 10:00:00 +0000 2023", "bad $ZORB", 21)],
+        [(4, "Tue Nov 21 10:30:00 +0000 2023", "bad $ZORB", 22), (5, "Wed Nov 22 10:00:00 +0000 2023", "good $ZORB", 22)],
     ]
-    feed = f"{scratch}/feed"
-    spark.createDataFrame(first_batch, schemas.STATUSES).coalesce(1).write.parquet(f"{feed}/a")
-    clock.sleep(1.1)
-    spark.createDataFrame(second_batch, schemas.STATUSES).coalesce(1).write.parquet(f"{feed}/b")
-    os.utime(f"{feed}/b", None)
-    stream = spark.readStream.schema(schemas.STATUSES).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*")
+    feed, first, out = f"{scratch}/statuses.parquet", f"{scratch}/first", f"{scratch}/hourly"
     lexicon = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, weight int")
-    first, out = f"{scratch}/first", f"{scratch}/hourly"
-    start_dedup(stream, first, f"{scratch}/ckpt-first").awaitTermination()
-    counts = first_delivery_stream(spark, first)
-    start_hourly_counts(counts, lexicon, ["$ZORB"], out, f"{scratch}/ckpt", lateness="7 days").awaitTermination()
+    for posts in landings:
+        rows = [(i, at, text, 0, None, None, [], dt.datetime(2023, 11, day, 12)) for i, at, text, day in posts]
+        spark.createDataFrame(rows, schemas.STATUSES).coalesce(1).write.mode("append").parquet(feed)
+        start_dedup(table_stream(spark, feed), first, f"{scratch}/ckpt-first").awaitTermination()
+        start_hourly_counts(
+            first_delivery_stream(spark, first), lexicon, ["$ZORB"], out, f"{scratch}/ckpt", lateness="7 days"
+        ).awaitTermination()
     got = {(r.timeslice, r.sentiment): r.n for r in read_hourly_counts(spark, out).collect()}
-    assert got.get((dt.datetime(2023, 11, 20, 10), "positive")) == 1
-    assert got.get((dt.datetime(2023, 11, 18, 10), "negative")) == 1
-    assert got.get((dt.datetime(2023, 11, 1, 10), "positive")) in (None, 1)
+    assert got == {
+        (dt.datetime(2023, 11, 20, 10), "positive"): 1,
+        (dt.datetime(2026, 11, 20, 10), "positive"): 1,
+        (dt.datetime(2023, 11, 21, 10), "negative"): 2,
+        (dt.datetime(2023, 11, 22, 10), "positive"): 1,
+    }
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    from tickerlens.plans import stores
+
+    statuses = spark.read.parquet(f"{sf0001}/statuses.parquet")
+    statuses.repartition(3).write.parquet(f"{scratch}/statuses.parquet")
+    one, many = (sorted(r.id for r in stores.stream_dedup_statuses(spark, d).collect()) for d in (sf0001, scratch))
+    assert one == many and one

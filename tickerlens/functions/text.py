@@ -57,21 +57,16 @@ def explode_char_grams(df: DataFrame, keep: list[str], text: str = "text", sizes
     """One row per occurrence of every run of ``n`` consecutive characters
     (code points) of the lower-cased text, for each ``n`` in ``sizes``.
 
-    ``keep`` columns are carried along.  Start positions are exploded into
-    rows first and the grams cut with plain ``substring`` calls, so the
-    text is lower-cased once per row and each gram costs one short scan;
-    empty and null texts give no rows.
+    ``keep`` columns are carried along.  The text is split into characters
+    once and each gram joined from neighbours, so the cost grows in proportion
+    to its length; an empty or null text gives one row with a null gram.
     """
-    lowered = df.select(*keep, F.coalesce(F.lower(F.col(text)), F.lit("")).alias("_text"))
-    length = F.length("_text")
-    starts = lowered.filter(length > 0).select(
-        *keep, "_text", F.explode(F.sequence(F.lit(1), length)).alias("_start")
-    )
-    cut = F.array(
-        *[
-            F.when(F.col("_start") + (n - 1) <= length, F.substring(F.col("_text"), F.col("_start"), F.lit(n)))
-            for n in sizes
-        ]
-    )
-    grams = starts.select(*keep, F.explode(cut).alias("gram"))
-    return grams.filter(F.col("gram").isNotNull())
+    chars = F.filter(F.split(F.lower(F.col(text)), ""), lambda c: c != "")
+    split = df.select(*keep, chars.alias("_chars"))
+    shifted = [F.slice("_chars", F.lit(k + 1), F.greatest(F.size("_chars") - k, F.lit(0))) for k in range(max(sizes))]
+    runs = [F.col("_chars")]
+    for k in range(1, max(sizes)):
+        # Runs that would pass the end are null.
+        runs.append(F.zip_with(runs[-1], shifted[k], lambda a, b: F.concat(a, b)))
+    grams = F.filter(F.concat(*[runs[n - 1] for n in sizes]), lambda g: g.isNotNull())
+    return split.select(*keep, F.explode_outer(grams).alias("gram"))

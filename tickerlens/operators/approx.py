@@ -1,6 +1,6 @@
 """Approximate reports over (post, tracked tag) pairs.
 
-Distinct authors use HyperLogLog++ (``approx_count_distinct``) and
+Distinct authors use a HyperLogLog sketch (``hll_sketch_agg``) and
 retweet quantiles the Greenwald-Khanna sketch (``percentile_approx``):
 both are mergeable aggregates, so each task sketches its rows and only the
 sketches are shuffled.  Word counts need no sketch: the exact count per
@@ -22,12 +22,13 @@ def approx_top_words(words: DataFrame, k: int = 600) -> DataFrame:
     return top_words(words, k).select("cashtag", "sentiment", "word", "frequency")
 
 
-def approx_hourly_authors(pairs: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct authors per tag and UTC hour (relative sd ``rsd``)."""
+def approx_hourly_authors(pairs: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct authors per tag and UTC hour (2 ** ``precision``
+    registers: nearly exact for small groups, within about 2% for large ones)."""
     return (
         pairs.filter(F.col("user_name").isNotNull())
         .groupBy("cashtag", utc_hour_text(F.col("created_at")).alias("timeslice"))
-        .agg(F.approx_count_distinct("user_name", rsd).alias("authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", precision)).alias("authors"))
     )
 
 

@@ -7,8 +7,7 @@ of ``l`` and ``V`` the number of distinct grams (add-one smoothing).
 Integer weights make every score an exact sum, so ties are real ties.
 
 Detection explodes each post into its grams, joins them with the profile
-table pivoted to one row per gram (small: one row per known gram, broadcast
-when its size estimate allows), sums every language's weight per post with
+table pivoted to one row per gram (counted, and broadcast if it is small), sums every language's weight per post with
 map-side combine, and takes the best language, ties to the smallest code.
 """
 
@@ -23,13 +22,16 @@ from tickerlens.functions.text import explode_char_grams
 # Most languages a profile table may hold; the language list is collected
 # to build every (language, gram) pair.
 MAX_LANGUAGES = 1000
+# Profiles of up to this many grams are sent to every executor; larger ones
+# are joined by a shuffle.
+MAX_BROADCAST_GRAMS = 200_000
 UNKNOWN = "unknown"
 
 
 def build_language_profiles(samples: DataFrame) -> DataFrame:
     """``(lang, gram, weight)`` for every language seen and every known gram."""
     labelled = samples.filter(F.col("lang").isNotNull()).dropDuplicates(["sample_id"])
-    grams = explode_char_grams(labelled, ["lang"])
+    grams = explode_char_grams(labelled, ["lang"]).filter(F.col("gram").isNotNull())
     # The counts feed four consumers (vocabulary size, language list,
     # totals, weights): checkpoint them once instead of recomputing.
     ensure_checkpoint_dir(samples.sparkSession)
@@ -63,10 +65,11 @@ def language_scores(posts: DataFrame, profiles: DataFrame, key: str = "post_id",
     all null when none of its grams is known."""
     ensure_checkpoint_dir(profiles.sparkSession)
     wide, langs = wide_profiles(profiles.checkpoint())
+    wide = wide.checkpoint()
+    if wide.limit(MAX_BROADCAST_GRAMS + 1).count() <= MAX_BROADCAST_GRAMS:
+        wide = F.broadcast(wide)
     weights = [f"w{i}" for i in range(len(langs))]
-    known = explode_char_grams(posts, [key], text).join(wide, "gram").select(key, *weights)
-    blank = posts.select(key, *[F.lit(None).cast("long").alias(w) for w in weights])
-    scores = known.unionByName(blank).groupBy(key).agg(
+    scores = explode_char_grams(posts, [key], text).join(wide, "gram", "left").groupBy(key).agg(
         *[F.sum(w).alias(f"s{i}") for i, w in enumerate(weights)]
     )
     return scores, langs

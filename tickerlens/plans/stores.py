@@ -21,13 +21,13 @@ from tickerlens.streaming.dedup import read_deduplicated, start_dedup
 from tickerlens.streaming.enrich import ENRICHED_COLUMNS, start_enrich
 from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
 from tickerlens.streaming.ingest import start_post_ingest
-from tickerlens.streaming.sources import status_stream
+from tickerlens.streaming.sources import table_stream
 
 
 def midpoint(df: DataFrame, column: str):
-    """The instant halfway between the earliest and latest ``column``."""
+    """The instant halfway between the earliest and latest ``column``; None without rows."""
     lo, hi = df.agg(F.min(column), F.max(column)).first()
-    return lo + (hi - lo) / 2
+    return None if lo is None else lo + (hi - lo) / 2
 
 
 def merge_bar_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def ingest_posts(spark: SparkSession, tables_dir: str) -> str:
     """Stream the statuses table into a fresh post store; return its path."""
     store_path = fresh_dir(spark, "post-store")
     query = start_post_ingest(
-        status_stream(spark, tables_dir, "statuses.parquet"),
+        table_stream(spark, Tables(spark, tables_dir).path("statuses")),
         Tables(spark, tables_dir).sentiment_lexicon(),
         store_path,
         fresh_dir(spark, "post-ingest-checkpoint"),
@@ -93,7 +93,7 @@ def stream_enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery naming a tracked tag, enriched, appended to a sink."""
     sink = fresh_dir(spark, "enriched-posts")
     query = start_enrich(
-        status_stream(spark, tables_dir, "statuses.parquet"),
+        table_stream(spark, Tables(spark, tables_dir).path("statuses")),
         Tables(spark, tables_dir).sentiment_lexicon(),
         TRACKED_TAGS,
         sink,
@@ -106,7 +106,7 @@ def stream_enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first-received delivery of every post, from the status stream."""
     out = fresh_dir(spark, "first-deliveries")
-    query = start_dedup(status_stream(spark, tables_dir, "statuses.parquet"), out, fresh_dir(spark, "dedup-checkpoint"))
+    query = start_dedup(table_stream(spark, Tables(spark, tables_dir).path("statuses")), out, fresh_dir(spark, "dedup-checkpoint"))
     query.awaitTermination()
     return read_deduplicated(spark, out)
 
@@ -115,7 +115,7 @@ def stream_hourly_sentiment_counts(spark: SparkSession, tables_dir: str) -> Data
     """First deliveries streamed into hourly windowed counts per tag and sentiment."""
     first = fresh_dir(spark, "first-deliveries")
     start_dedup(
-        status_stream(spark, tables_dir, "statuses.parquet"), first, fresh_dir(spark, "dedup-checkpoint")
+        table_stream(spark, Tables(spark, tables_dir).path("statuses")), first, fresh_dir(spark, "dedup-checkpoint")
     ).awaitTermination()
     out = fresh_dir(spark, "hourly-counts")
     query = start_hourly_counts(

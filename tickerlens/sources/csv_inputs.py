@@ -95,17 +95,23 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fundamentals_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered filing CSV files as raw filings (``FILINGS``)."""
+    """Headered filing CSV files as raw filings (``FILINGS``).
+
+    The fiscal year may be written as ``2012.0``, and is the period end's year
+    where it is missing; rows with neither are left out.
+    """
     raw = _read_headered(spark, path)
     bound = _bind(raw, FILING_HEADERS)
     cols = []
     for field in FILINGS.fields:
         if field.name in bound:
-            value = F.expr(f"try_cast(`{bound[field.name]}` AS {field.dataType.simpleString()})")
+            number = "CAST(try_cast(`{0}` AS decimal(20,4)) AS int)" if field.name == "fiscal_year" else "try_cast(`{0}` AS {1})"
+            value = F.expr(number.format(bound[field.name], field.dataType.simpleString()))
         else:
             value = F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
-    df = raw.select(*cols)
+    df = raw.select(*cols).withColumn("fiscal_year", F.coalesce("fiscal_year", F.year("period_end")))
+    df = df.filter(F.col("fiscal_year").isNotNull())
     # Files without filing metadata: one filing per ticker and year.
     return df.withColumn(
         "accession_no",

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_empty_or_missing(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):

@@ -6,13 +6,14 @@ Two chained streaming queries:
    appends it to a table of first deliveries;
 2. this module streams that table (a file source: every committed batch of
    query 1 becomes new files) and counts posts in hourly tumbling windows of
-   their creation time, with a watermark of ``lateness`` on it, so a post
+   their creation time (of their receipt, if that is earlier), with a
+   watermark of ``lateness`` on it, so a post
    first received up to that long after newer posts still counts, and the
    state of an hour is dropped once no accepted post can fall into it.
 
 Query 2 runs in update mode: every micro-batch emits the new totals of the
 hours it changed, and ``foreachBatch`` merges them into a table keyed by
-(cashtag, timeslice, sentiment), partitioned by UTC day.  The merge
+(cashtag, timeslice, window, sentiment), partitioned by UTC day.  The merge
 replaces totals, so a replayed batch writes the same values again and a
 restart from the checkpoints adds nothing.
 """
@@ -29,7 +30,7 @@ from tickerlens.operators.sentiment import label, lexicon_map, score
 from tickerlens.sources.upsert import upsert
 from tickerlens.streaming.dedup import OUTPUT_SCHEMA
 
-RESULT_SCHEMA = "cashtag string, timeslice timestamp, sentiment string, n bigint, day date"
+RESULT_SCHEMA = "cashtag string, timeslice timestamp, seen timestamp, sentiment string, n bigint, day date"
 
 
 def first_delivery_stream(spark: SparkSession, first_deliveries_path: str) -> DataFrame:
@@ -40,16 +41,20 @@ def first_delivery_stream(spark: SparkSession, first_deliveries_path: str) -> Da
 def hourly_counts(first_deliveries: DataFrame, weights, tags: list[str], lateness: str = "7 days") -> DataFrame:
     """The streaming aggregation over first deliveries (before the sink)."""
     timed = first_deliveries.select(
-        "text", parse_created_at(F.col("created_at")).alias("ts")
+        "text", "received_at", parse_created_at(F.col("created_at")).alias("ts")
     ).filter(F.col("ts").isNotNull())
-    pairs = timed.withWatermark("ts", lateness).select(
-        "ts",
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    # No post is newer than its delivery: a creation time in the future must
+    # not move the watermark past the posts that follow.
+    pairs = timed.withColumn("event", F.least("ts", "received_at")).withWatermark("event", lateness).select(
+        "event",
+        hour.alias("timeslice"),
         label(score(F.col("text"), weights)).alias("sentiment"),
         F.explode(tracked(cashtags(F.col("text")), tags)).alias("cashtag"),
     )
-    counted = pairs.groupBy(F.window("ts", "1 hour").alias("w"), "cashtag", "sentiment").count()
+    counted = pairs.groupBy(F.window("event", "1 hour").alias("w"), "timeslice", "cashtag", "sentiment").count()
     return counted.select(
-        "cashtag", F.col("w.start").alias("timeslice"), "sentiment", F.col("count").alias("n")
+        "cashtag", "timeslice", F.col("w.start").alias("seen"), "sentiment", F.col("count").alias("n")
     )
 
 
@@ -68,7 +73,7 @@ def start_hourly_counts(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", utc_date(F.col("timeslice")))
-        upsert(rows, out_path, ["cashtag", "timeslice", "sentiment"], "day")
+        upsert(rows, out_path, ["cashtag", "timeslice", "seen", "sentiment"], "day")
 
     writer = (
         hourly_counts(first_deliveries, weights, tags, lateness)
@@ -82,4 +87,5 @@ def start_hourly_counts(
 
 
 def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(RESULT_SCHEMA).parquet(out_path).select("cashtag", "timeslice", "sentiment", "n")
+    counts = spark.read.schema(RESULT_SCHEMA).parquet(out_path)
+    return counts.groupBy("cashtag", "timeslice", "sentiment").agg(F.sum("n").alias("n"))

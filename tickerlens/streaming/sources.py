@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens import schemas
+from tickerlens.sources.files import is_folder
 
 
 def status_stream(
@@ -26,3 +27,11 @@ def status_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(file_format).load(folder)
+
+
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A statuses table as a stream: one Parquet file, or a folder to which files are added."""
+    if is_folder(spark, path):
+        return status_stream(spark, path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return status_stream(spark, folder or ".", name)
