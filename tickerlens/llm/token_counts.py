@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerlens.llm import tokens
+from tickerlens.llm.staging import staged
 
 #: Lengths of one block; tail sums run within blocks, then over the blocks' totals.
 BLOCK = 4096
@@ -46,7 +47,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     An empty table gives no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # Written once: it is used twice below, and must not encode the texts twice.
+    counts = staged(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "lengths")
     counts = counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     tail = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     size = F.col("n_docs") * F.col("n_tokens")
