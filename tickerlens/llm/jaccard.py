@@ -82,7 +82,7 @@ def sets_table(docs: DataFrame, share: float) -> DataFrame:
     cutoff = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.portions(batches, "text"):
             n, same, held = [], [], []
             for s in shingle_sets(batch.column(1)):
                 n.append(len(s))

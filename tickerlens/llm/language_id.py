@@ -30,7 +30,7 @@ LONGEST_WORD = 40
 #: Count added to every piece of every language.
 SMOOTHING = 0.1
 #: Words of one lattice; bounds working memory.
-CHUNK = 50_000
+CHUNK = 10_000
 
 
 @dataclass
@@ -62,7 +62,7 @@ def piece_counts(docs: DataFrame, piece_model: bytes) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in words.portions(batches, "text"):
             found = letters(batch.column(0))
             langs = batch.column(1).dictionary_encode()
             of_word = np.repeat(langs.indices.to_numpy(), np.diff(found.starts))
@@ -153,12 +153,13 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
-        for batch in batches:
+        for batch in words.portions(batches, "text"):
             found = letters(batch.column(batch.schema.get_field_index("text")).cast(pa.string()))
             best = np.full(batch.num_rows, len(model.languages))
             sure = np.zeros(batch.num_rows)
             if len(found.codes) and model.languages:
-                each = words.sums(scorer.words(found.distinct)[found.codes], found.starts)
+                of_word = scorer.words(found.distinct)
+                each = np.stack([words.sums(x[found.codes], found.starts) for x in of_word.T], axis=1)
                 some = np.diff(found.starts) > 0
                 best[some] = each[some].argmax(axis=1)
                 gap = each[some] - each[some].max(axis=1, keepdims=True)

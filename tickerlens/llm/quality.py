@@ -86,7 +86,7 @@ def fit(labelled: DataFrame) -> TextClassifier:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = np.ones(WORD_FEATURES, bool)
-        for batch in batches:
+        for batch in words.portions(batches, "text"):
             numbers, owner = features(batch.column(0), every)
             ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers, pa.int32()))
@@ -190,7 +190,7 @@ def judge(docs: DataFrame, labels: DataFrame, site: str = "source", section: str
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(FEATURES)
         weights[some] = held.weights
-        for batch in batches:
+        for batch in words.portions(batches, "text"):
             numbers, owner = features(batch.column(batch.schema.get_field_index("text")).cast(pa.string()), wanted)
             evidence = np.bincount(owner, weights[numbers], batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(evidence)], [*batch.schema.names, "_evidence"])

@@ -7,12 +7,32 @@ over the places where the word stands.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text handled at once where working memory is several times the text.
+PORTION = 8 << 20
+
+
+def portions(batches: Iterator[pa.RecordBatch], text: str, size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """Rows of Arrow batches, in order, in slices with up to ``size`` bytes in column ``text``.
+
+    A single longer text is a slice of its own.  No data is copied.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
 
 @dataclass
 class Words:
