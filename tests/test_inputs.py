@@ -93,3 +93,16 @@ def test_filing_years_written_as_decimals_or_period_ends(spark, scratch):
         Path(scratch, name, "filings.csv").write_text("\n".join(lines) + "\n")
         found = fun.load_filings(read_fundamentals_csv(spark, f"{scratch}/{name}")).collect()
         assert sorted(r.fiscal_year for r in found) == [2012, 2013]
+
+
+def test_whole_jobs_run_from_csv_as_from_parquet(spark, sf0001, scratch):
+    from tickerlens.plans.fundamentals import screens_job
+    from tickerlens.plans.price_jobs import price_index_job
+    from tickerlens.sources.csv_inputs import read_fundamentals_csv, read_prices_csv
+
+    for table, job, read in [("daily_bars", price_index_job, read_prices_csv), ("filings", screens_job, read_fundamentals_csv)]:
+        source = f"{sf0001}/{table}.parquet"
+        spark.read.parquet(source).write.option("header", True).csv(f"{scratch}/{table}")
+        want = job(spark, source, f"{scratch}/{table}-from-parquet").collect()
+        got = job(spark, f"{scratch}/{table}", f"{scratch}/{table}-from-csv", read=read).collect()
+        assert want and sorted(map(str, got)) == sorted(map(str, want))

@@ -62,3 +62,12 @@ def test_store_report_prunes_days(spark, odd):
     plan = _plan(df)
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
     assert "day" in filters
+
+
+def test_scoring_reads_staged_examples_and_sends_only_models(spark, sf0001):
+    from tickerlens.plans import prices
+
+    plan = prices.predict_close(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    sent = plan[plan.find("BroadcastExchange"):] if "BroadcastExchange" in plan else ""
+    assert "features" not in sent

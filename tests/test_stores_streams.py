@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches, duck
-from tickerlens.operators.sentiment import lexicon_map
+from tickerlens.operators.sentiment import scorer
 from tickerlens.plans import posts as post_plans
 from tickerlens.plans import prices as price_plans
 from tickerlens.plans import stores
@@ -80,12 +80,12 @@ def test_store_and_stream_jobs_match_sql(spark, odd, name, fn, statement, keys):
 
 def test_post_store_upsert_is_idempotent(spark, odd, scratch):
     tables = Tables(spark, odd)
-    weights = lexicon_map(tables.sentiment_lexicon())
+    add_sentiment = scorer(tables.sentiment_lexicon())
     statuses = tables.statuses()
     store = PostStore(f"{scratch}/store")
-    store.upsert(statuses, weights)
+    store.upsert(statuses, add_sentiment)
     once = sorted(store.posts(spark).collect())
-    store.upsert(statuses.filter(F.col("id") % 3 == 0), weights)
+    store.upsert(statuses.filter(F.col("id") % 3 == 0), add_sentiment)
     assert sorted(store.posts(spark).collect()) == once
 
 
@@ -156,19 +156,19 @@ def test_post_moving_to_another_day_is_stored_once(spark, scratch):
     from tickerlens import schemas
 
     df = spark.createDataFrame(rows, schemas.STATUSES)
-    weights = lexicon_map(spark.createDataFrame([("good", 1), ("bad", -1)], "word string, weight int"))
+    add_sentiment = scorer(spark.createDataFrame([("good", 1), ("bad", -1)], "word string, weight int"))
     store = PostStore(f"{scratch}/store")
-    store.upsert(df.filter("received_at < '2023-10-03'"), weights)
-    store.upsert(df.filter("received_at >= '2023-10-03'"), weights)
+    store.upsert(df.filter("received_at < '2023-10-03'"), add_sentiment)
+    store.upsert(df.filter("received_at >= '2023-10-03'"), add_sentiment)
     got = {r.post_id: (r.day, r.retweet_count) for r in store.posts(spark).collect()}
     assert got == {1: (dt.date(2023, 10, 3), 5), 2: (dt.date(2023, 10, 2), 1), 3: (dt.date(2023, 10, 4), 0)}
-    store.upsert(df.filter("received_at < '2023-10-03'"), weights)  # an older delivery never wins
+    store.upsert(df.filter("received_at < '2023-10-03'"), add_sentiment)  # an older delivery never wins
     assert {r.post_id: (r.day, r.retweet_count) for r in store.posts(spark).collect()} == got
 
 
 def test_post_store_with_fixed_times_reads_only_touched_days(spark, odd, scratch):
     tables = Tables(spark, odd)
-    weights = lexicon_map(tables.sentiment_lexicon())
+    add_sentiment = scorer(tables.sentiment_lexicon())
     statuses = tables.statuses()
     ids_with_one_time = statuses.groupBy("id").agg(F.countDistinct("created_at").alias("n")).filter("n <= 1").select("id")
     steady = statuses.join(ids_with_one_time, "id", "left_semi")
@@ -177,8 +177,8 @@ def test_post_store_with_fixed_times_reads_only_touched_days(spark, odd, scratch
     fixed = PostStore(f"{scratch}/fixed", times_may_change=False)
     moving = PostStore(f"{scratch}/moving")
     for store in (fixed, moving):
-        store.upsert(steady.filter(F.col("received_at") <= F.lit(cutoff)), weights)
-        store.upsert(steady.filter(F.col("received_at") > F.lit(cutoff)), weights)
+        store.upsert(steady.filter(F.col("received_at") <= F.lit(cutoff)), add_sentiment)
+        store.upsert(steady.filter(F.col("received_at") > F.lit(cutoff)), add_sentiment)
     assert sorted(fixed.posts(spark).collect()) == sorted(moving.posts(spark).collect())
     assert fixed.posts(spark).count() == steady.select("id").distinct().count()
 
@@ -220,3 +220,17 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
     statuses.repartition(3).write.parquet(f"{scratch}/statuses.parquet")
     one, many = (sorted(r.id for r in stores.stream_dedup_statuses(spark, d).collect()) for d in (sf0001, scratch))
     assert one == many and one
+
+
+def test_store_scores_with_a_lexicon_too_large_to_inline(spark, odd, scratch):
+    from tickerlens.operators.sentiment import MAX_INLINE_WORDS
+    from tickerlens.streaming.ingest import start_post_ingest
+    from tickerlens.streaming.sources import table_stream
+
+    tables = Tables(spark, odd)
+    # Made-up words that no post holds: letters and digits are never one word.
+    filler = spark.range(MAX_INLINE_WORDS + 1).selectExpr("concat('w', id) AS word", "1 AS weight")
+    large = tables.sentiment_lexicon().select("word", "weight").unionByName(filler)
+    store = PostStore(f"{scratch}/store")
+    start_post_ingest(table_stream(spark, tables.path("statuses")), large, store.path, f"{scratch}/ckpt").awaitTermination()
+    assert_matches(store.posts(spark), duck(odd), sql.POST_STORE_SQL, ["post_id"])

@@ -14,12 +14,13 @@ batch and streaming frames alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import cashtags, tracked
 from tickerlens.functions.time import in_range, parse_created_at, utc_date, utc_hour_text
-from tickerlens.operators.sentiment import with_sentiment
 
 STATUS_COLUMNS = [
     "id", "created_at", "text", "retweet_count", "user", "geo", "hashtag_entities", "received_at",
@@ -127,7 +128,7 @@ def late_arrivals(statuses: DataFrame, lateness_seconds: int = 3600) -> DataFram
     )
 
 
-def store_rows(posts: DataFrame, weights) -> DataFrame:
+def store_rows(posts: DataFrame, add_sentiment: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Flat posts plus sentiment, all cashtags and the UTC creation day."""
-    with_tags = with_sentiment(posts, weights).withColumn("cashtags", cashtags(F.col("text")))
+    with_tags = add_sentiment(posts).withColumn("cashtags", cashtags(F.col("text")))
     return with_tags.withColumn("day", utc_date(F.col("created_at")))

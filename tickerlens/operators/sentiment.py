@@ -10,6 +10,8 @@ its broadcast threshold and otherwise shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,23 +62,41 @@ def label(score_col: Column) -> Column:
     )
 
 
-def score_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
-    """Add ``score`` and ``sentiment`` with a join on the word (any size)."""
+def score_by_join(
+    posts: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text", hits: str = "lexicon_words"
+) -> DataFrame:
+    """Add ``score``, ``sentiment`` and the number of lexicon words with a join on the word.
+
+    Works for a lexicon of any size; ``key`` is unique in ``posts``.
+    """
     words = posts.select(key, F.explode(letter_runs(F.col(text))).alias("word"))
     sums = words.join(lexicon.select("word", "weight"), "word").groupBy(key).agg(
-        F.sum("weight").cast("int").alias("score")
+        F.sum("weight").cast("int").alias("score"), F.count("*").cast("int").alias(hits)
     )
-    scored = posts.join(sums, key, "left").withColumn("score", F.coalesce("score", F.lit(0)))
+    sums = sums.withColumnRenamed(key, "_key")
+    scored = posts.join(sums, posts[key].eqNullSafe(sums["_key"]), "left").drop("_key")
+    scored = scored.fillna(0, ["score", hits])
     return scored.withColumn("sentiment", label(F.col("score")))
 
 
-def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
-    """Add ``score`` (int) and ``sentiment`` (positive/negative/neutral)."""
+def scorer(
+    lexicon: DataFrame, key: str = "post_id", text: str = "text", hits: str = "lexicon_words"
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``score``, ``sentiment`` and the number of lexicon words to posts.
+
+    It serves any number of batches: a small lexicon is read once, here, and a
+    larger one is joined with each batch.  ``key`` is unique in a batch.
+    """
     weights = lexicon_map(lexicon)
     if weights is None:
-        return score_by_join(posts, lexicon, key, text)
-    s = score(F.col(text), weights)
-    return posts.withColumn("score", s).withColumn("sentiment", label(F.col("score")))
+        return lambda posts: score_by_join(posts, lexicon, key, text, hits)
+    total, found = score(F.col(text), weights), lexicon_hits(F.col(text), weights)
+    return lambda posts: posts.withColumns({"score": total, hits: found}).withColumn("sentiment", label(F.col("score")))
+
+
+def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
+    """Add ``score`` (int) and ``sentiment`` (positive/negative/neutral)."""
+    return scorer(lexicon, key, text, "_hits")(posts).drop("_hits")
 
 
 def with_sentiment(posts: DataFrame, weights: Column, text: str = "text") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -33,15 +35,20 @@ def screen_good(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fun.screen_good(fundamental_ratios(spark, tables_dir))
 
 
-def screens_job(spark: SparkSession, filings_path: str, out_dir: str) -> DataFrame:
+def screens_job(
+    spark: SparkSession,
+    filings_path: str,
+    out_dir: str,
+    read: Callable[[SparkSession, str], DataFrame] = read_filings,
+) -> DataFrame:
     """Write both screens as headerless CSV, one folder per screen and ticker.
 
     Layout: ``out_dir/screen=bad/ticker=ZORB/part-...``; the fields are
     ``fiscal_year`` and the four ratios.  Fails if ``out_dir`` exists.
-    Returns the written rows read back.
+    Returns the written rows read back.  ``read`` reads the filings: Parquet, or
+    headered CSV files with ``sources.csv_inputs.read_fundamentals_csv``.
     """
-
-    ratios = fun.fundamental_ratios(fun.load_filings(read_filings(spark, filings_path)))
+    ratios = fun.fundamental_ratios(fun.load_filings(read(spark, filings_path)))
     write_csv(fun.screens(ratios), out_dir, ["screen", "ticker"], ["fiscal_year"])
     fields = StructType(
         [StructField("fiscal_year", IntegerType())]

@@ -172,14 +172,9 @@ def sentiment_price_correlation(spark: SparkSession, tables_dir: str) -> DataFra
 def lexicon_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current posts with lexicon score, label and number of lexicon words."""
     latest = post_ops.latest_statuses(statuses(spark, tables_dir), ["id", "text", "received_at"])
-    weights = sent.lexicon_map(lexicon(spark, tables_dir))
-    text = F.col("text")
-    return latest.select(
-        F.col("id").alias("post_id"),
-        "text",
-        sent.score(text, weights).alias("score"),
-        sent.lexicon_hits(text, weights).alias("lexicon_words"),
-    ).withColumn("sentiment", sent.label(F.col("score")))
+    posts = latest.select(F.col("id").alias("post_id"), "text")
+    scored = sent.scorer(lexicon(spark, tables_dir))(posts)
+    return scored.select("post_id", "text", "score", "lexicon_words", "sentiment")
 
 
 def model_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ so the caller's DataFrame does not carry the job's lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +54,18 @@ def read_training_export(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_position(spark, path, schemas.TRAINING_EXPORT).select(*TRAINING_COLUMNS)
 
 
-def price_index_job(spark: SparkSession, bars_path: str, out_dir: str, stage_dir: str | None = None) -> DataFrame:
+def price_index_job(
+    spark: SparkSession,
+    bars_path: str,
+    out_dir: str,
+    stage_dir: str | None = None,
+    read: Callable[[SparkSession, str], DataFrame] = read_daily_bars,
+) -> DataFrame:
     """Validate bars, then export the price index and training table.
 
+    ``read`` reads the bars at ``bars_path``: Parquet, or headered CSV files
+    with ``sources.csv_inputs.read_prices_csv``.
+
     Writes ``quarantine`` (Parquet, invalid current bars with the reason),
     ``price_index`` and ``training`` (headerless CSV per symbol) below
     ``out_dir``.  The indicator frame is computed once and staged as
@@ -65,7 +75,7 @@ def price_index_job(spark: SparkSession, bars_path: str, out_dir: str, stage_dir
     if exists(spark, out_dir):
         raise FileExistsError(f"output folder {out_dir} already exists")
     stage = stage_dir or fresh_dir(spark, "price-index-stage")
-    latest = bar_ops.latest_deliveries(read_daily_bars(spark, bars_path))
+    latest = bar_ops.latest_deliveries(read(spark, bars_path))
     latest.write.mode("errorifexists").parquet(f"{stage}/latest")
     latest = spark.read.parquet(f"{stage}/latest")
     bar_ops.assert_unique(latest, bar_ops.KEY)

@@ -135,9 +135,19 @@ def train_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.train_regression(feature_vectors(spark, tables_dir))
 
 
+def staged_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model examples, written once so that fitting and scoring do not both compute them."""
+    path = fresh_dir(spark, "examples")
+    feature_vectors(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def predict_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    examples = feature_vectors(spark, tables_dir)
-    return reg.predict_close(examples, reg.train_regression(examples))
+    """Every example's close beside the one its symbol's fitted model predicts."""
+    examples = staged_examples(spark, tables_dir)
+    store = ModelStore(fresh_dir(spark, "models"))
+    store.save(reg.train_regression(examples))
+    return reg.predict_close(examples, store.load(spark))
 
 
 def price_model_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +206,7 @@ def prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_held_out_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-sample error: each symbol trained on its earliest 80% of days."""
-    return reg.held_out_error(feature_vectors(spark, tables_dir))
+    return reg.held_out_error(staged_examples(spark, tables_dir))
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.config import fresh_dir
 from tickerlens.operators import bars as bar_ops
-from tickerlens.operators.sentiment import lexicon_map
+from tickerlens.operators.sentiment import scorer
 from tickerlens.plans.posts import REPORT_END, REPORT_START, TOP_K, TRACKED_TAGS
 from tickerlens.plans.reports import sentiment_report, word_report
 from tickerlens.sources.bar_store import BarStore
@@ -48,11 +48,11 @@ def post_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store posts delivered up to a cutoff, then merge later deliveries."""
     tables = Tables(spark, tables_dir)
     statuses = tables.statuses()
-    weights = lexicon_map(tables.sentiment_lexicon())
+    add_sentiment = scorer(tables.sentiment_lexicon())
     cutoff = midpoint(statuses, "received_at")
     store = PostStore(fresh_dir(spark, "post-store"))
-    store.upsert(statuses.filter(F.col("received_at") <= F.lit(cutoff)), weights)
-    store.upsert(statuses.filter(F.col("received_at") > F.lit(cutoff)), weights)
+    store.upsert(statuses.filter(F.col("received_at") <= F.lit(cutoff)), add_sentiment)
+    store.upsert(statuses.filter(F.col("received_at") > F.lit(cutoff)), add_sentiment)
     return store.posts(spark)
 
 

@@ -11,8 +11,9 @@ delivery corrects the creation time and so moves the post to another day
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -52,10 +53,13 @@ TABLE_SCHEMA = StructType(
 )
 
 
-def store_rows(statuses: DataFrame, weights: Column) -> DataFrame:
-    """Current store rows of a batch of raw status deliveries."""
+def store_rows(statuses: DataFrame, add_sentiment: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Current store rows of a batch of raw status deliveries.
+
+    ``add_sentiment`` comes from ``operators.sentiment.scorer``.
+    """
     latest = post_ops.latest_statuses(statuses)
-    rows = post_ops.store_rows(post_ops.flatten_posts(latest), weights)
+    rows = post_ops.store_rows(post_ops.flatten_posts(latest), add_sentiment)
     return rows.select(*[f.name for f in STORE_SCHEMA.fields])
 
 
@@ -73,10 +77,10 @@ class PostStore:
         self.path = path
         self.times_may_change = times_may_change
 
-    def upsert(self, statuses: DataFrame, weights: Column) -> None:
+    def upsert(self, statuses: DataFrame, add_sentiment: Callable[[DataFrame], DataFrame]) -> None:
         """Merge raw status deliveries; the latest ``received_at`` wins."""
         upsert(
-            store_rows(statuses, weights), self.path, ["post_id"], "day",
+            store_rows(statuses, add_sentiment), self.path, ["post_id"], "day",
             newer="received_at", partition_from_key=not self.times_may_change, track_superseded=True,
         )
 

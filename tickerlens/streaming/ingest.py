@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlens.operators.sentiment import lexicon_map
+from tickerlens.operators.sentiment import scorer
 from tickerlens.sources.post_store import PostStore
 
 
@@ -25,13 +25,11 @@ def start_post_ingest(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start merging the ``statuses`` stream into the store at ``store_path``."""
-    weights = lexicon_map(lexicon)
-    if weights is None:
-        raise ValueError("the lexicon is too large to inline for streaming scoring")
+    add_sentiment = scorer(lexicon)
     store = PostStore(store_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, weights)
+        store.upsert(batch, add_sentiment)
 
     writer = statuses.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if processing_time:
