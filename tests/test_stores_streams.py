@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches, duck
-from tickerlens.operators.sentiment import scorer
+from tickerlens.operators.sentiment import scorer, text_scorer
 from tickerlens.plans import posts as post_plans
 from tickerlens.plans import prices as price_plans
 from tickerlens.plans import stores
@@ -139,9 +139,9 @@ def test_hourly_stream_in_batches_equals_batch_count(spark, odd, scratch):
     lexicon = Tables(spark, odd).sentiment_lexicon()
     keys = ["cashtag", "timeslice", "sentiment"]
     for _ in range(2):  # the second run restarts both queries from their checkpoints
-        start_dedup(stream, first, f"{scratch}/ckpt-first").awaitTermination()
+        start_dedup(stream, first, f"{scratch}/ckpt-first", add_sentiment=text_scorer(lexicon)).awaitTermination()
         counts = first_delivery_stream(spark, first)
-        start_hourly_counts(counts, lexicon, post_plans.TRACKED_TAGS, out, f"{scratch}/ckpt").awaitTermination()
+        start_hourly_counts(counts, post_plans.TRACKED_TAGS, out, f"{scratch}/ckpt").awaitTermination()
         assert_matches(read_hourly_counts(spark, out), duck(odd), sql.STREAM_HOURLY_SENTIMENT_COUNTS_SQL, keys)
 
 
@@ -200,9 +200,11 @@ def test_future_dated_post_does_not_close_hours(spark, scratch):
     for posts in landings:
         rows = [(i, at, text, 0, None, None, [], dt.datetime(2023, 11, day, 12)) for i, at, text, day in posts]
         spark.createDataFrame(rows, schemas.STATUSES).coalesce(1).write.mode("append").parquet(feed)
-        start_dedup(table_stream(spark, feed), first, f"{scratch}/ckpt-first").awaitTermination()
+        start_dedup(
+            table_stream(spark, feed), first, f"{scratch}/ckpt-first", add_sentiment=text_scorer(lexicon)
+        ).awaitTermination()
         start_hourly_counts(
-            first_delivery_stream(spark, first), lexicon, ["$ZORB"], out, f"{scratch}/ckpt", lateness="7 days"
+            first_delivery_stream(spark, first), ["$ZORB"], out, f"{scratch}/ckpt", lateness="7 days"
         ).awaitTermination()
     got = {(r.timeslice, r.sentiment): r.n for r in read_hourly_counts(spark, out).collect()}
     assert got == {
@@ -222,15 +224,57 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
     assert one == many and one
 
 
-def test_store_scores_with_a_lexicon_too_large_to_inline(spark, odd, scratch):
+def _large_lexicon(spark, tables):
     from tickerlens.operators.sentiment import MAX_INLINE_WORDS
+
+    # Made-up words that no post holds: letters and digits are never one word.
+    filler = spark.range(MAX_INLINE_WORDS + 1).selectExpr("concat('w', id) AS word", "1 AS weight")
+    return tables.sentiment_lexicon().select("word", "weight").unionByName(filler)
+
+
+def test_store_scores_with_a_lexicon_too_large_to_inline(spark, odd, scratch):
     from tickerlens.streaming.ingest import start_post_ingest
     from tickerlens.streaming.sources import table_stream
 
     tables = Tables(spark, odd)
-    # Made-up words that no post holds: letters and digits are never one word.
-    filler = spark.range(MAX_INLINE_WORDS + 1).selectExpr("concat('w', id) AS word", "1 AS weight")
-    large = tables.sentiment_lexicon().select("word", "weight").unionByName(filler)
+    large = _large_lexicon(spark, tables)
     store = PostStore(f"{scratch}/store")
     start_post_ingest(table_stream(spark, tables.path("statuses")), large, store.path, f"{scratch}/ckpt").awaitTermination()
     assert_matches(store.posts(spark), duck(odd), sql.POST_STORE_SQL, ["post_id"])
+
+
+@pytest.mark.parametrize("name,statement,keys", [
+    ("stream_enrich_posts", sql.STREAM_ENRICH_POSTS_SQL, None),
+    ("stream_hourly_sentiment_counts", sql.STREAM_HOURLY_SENTIMENT_COUNTS_SQL, ["cashtag", "timeslice", "sentiment"]),
+])
+def test_streams_score_with_a_lexicon_too_large_to_inline(spark, odd, monkeypatch, name, statement, keys):
+    large = _large_lexicon(spark, Tables(spark, odd))
+    monkeypatch.setattr(Tables, "sentiment_lexicon", lambda self: large)
+    assert_matches(getattr(stores, name)(spark, odd), duck(odd), statement, keys)
+
+
+def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, odd, scratch, monkeypatch):
+    from tickerlens.sources import upsert as merging
+
+    tables = Tables(spark, odd)
+    add_sentiment = scorer(tables.sentiment_lexicon())
+    statuses = tables.statuses()
+    cutoff = stores.midpoint(statuses, "received_at")
+    early, late = statuses.filter(F.col("received_at") <= F.lit(cutoff)), statuses.filter(F.col("received_at") > F.lit(cutoff))
+    store = PostStore(f"{scratch}/store")
+    store.upsert(early, add_sentiment)
+    before = store.posts(spark).count()
+
+    def stop_halfway(merged, path, partition_by):
+        # Each partition loses all rows but one, as if the rest had not been moved in yet.
+        replace(merged.dropDuplicates([partition_by]), path, partition_by)
+        raise RuntimeError("stopped")
+
+    replace = merging.replace_partitions
+    with monkeypatch.context() as patch:
+        patch.setattr(merging, "replace_partitions", stop_halfway)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.upsert(late, add_sentiment, f"{scratch}/merge")
+    assert store.posts(spark).count() < before
+    store.upsert(late, add_sentiment, f"{scratch}/merge")
+    assert_matches(store.posts(spark), duck(odd), sql.POST_STORE_SQL, ["post_id"])

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from tickerlens.config import ensure_checkpoint_dir
 from tickerlens.functions.text import explode_char_grams
 
-# Most languages a profile table may hold; the language list is collected
-# to build every (language, gram) pair.
-MAX_LANGUAGES = 1000
 # Profiles of up to this many grams are sent to every executor; larger ones
 # are joined by a shuffle.
 MAX_BROADCAST_GRAMS = 200_000
@@ -37,9 +34,7 @@ def build_language_profiles(samples: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(samples.sparkSession)
     counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("total"))
-    langs = [r.lang for r in totals.select("lang").limit(MAX_LANGUAGES + 1).collect()]
-    if len(langs) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    langs = [r.lang for r in totals.select("lang").collect()]
     vocab = counts.select("gram").distinct()
     v = vocab.count()
     grid = vocab.withColumn("lang", F.explode(F.array(*[F.lit(x) for x in sorted(langs)])))
@@ -53,9 +48,7 @@ def wide_profiles(profiles: DataFrame) -> tuple[DataFrame, list[str]]:
 
     Returns the table and the language codes in column order (sorted).
     """
-    langs = sorted(r.lang for r in profiles.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(langs) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    langs = sorted(r.lang for r in profiles.select("lang").distinct().collect())
     wide = profiles.groupBy("gram").pivot("lang", langs).agg(F.first("weight"))
     return wide.select("gram", *[F.col(f"`{l}`").alias(f"w{i}") for i, l in enumerate(langs)]), langs
 

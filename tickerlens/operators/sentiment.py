@@ -99,6 +99,18 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
     return scorer(lexicon, key, text, "_hits")(posts).drop("_hits")
 
 
-def with_sentiment(posts: DataFrame, weights: Column, text: str = "text") -> DataFrame:
-    """Add ``sentiment`` only, from an inlined lexicon map."""
-    return posts.withColumn("sentiment", label(score(F.col(text), weights)))
+def text_scorer(lexicon: DataFrame, text: str = "text") -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``sentiment`` to rows that need no unique key.
+
+    A lexicon too large to inline is joined with the distinct texts of a batch.
+    """
+    weights = lexicon_map(lexicon)
+    if weights is not None:
+        return lambda rows: rows.withColumn("sentiment", label(score(F.col(text), weights)))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        scored = score_by_join(rows.select(text).distinct(), lexicon, text, text)
+        scored = scored.select(F.col(text).alias("_text"), "sentiment")
+        return rows.join(scored, rows[text].eqNullSafe(scored["_text"]), "left").drop("_text")
+
+    return by_join

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tickerlens.config import fresh_dir
 from tickerlens.operators import bars as bar_ops
-from tickerlens.operators.sentiment import scorer
+from tickerlens.operators.sentiment import scorer, text_scorer
 from tickerlens.plans.posts import REPORT_END, REPORT_START, TOP_K, TRACKED_TAGS
 from tickerlens.plans.reports import sentiment_report, word_report
 from tickerlens.sources.bar_store import BarStore
 from tickerlens.sources.post_store import POST_STORE_COLUMNS, PostStore
 from tickerlens.sources.tables import Tables
 from tickerlens.streaming.dedup import read_deduplicated, start_dedup
-from tickerlens.streaming.enrich import ENRICHED_COLUMNS, start_enrich
+from tickerlens.streaming.enrich import read_enriched, start_enrich
 from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
 from tickerlens.streaming.ingest import start_post_ingest
 from tickerlens.streaming.sources import table_stream
@@ -100,7 +100,7 @@ def stream_enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
         fresh_dir(spark, "enrich-checkpoint"),
     )
     query.awaitTermination()
-    return spark.read.parquet(sink).select(*ENRICHED_COLUMNS)
+    return read_enriched(spark, sink)
 
 
 def stream_dedup_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,12 +115,14 @@ def stream_hourly_sentiment_counts(spark: SparkSession, tables_dir: str) -> Data
     """First deliveries streamed into hourly windowed counts per tag and sentiment."""
     first = fresh_dir(spark, "first-deliveries")
     start_dedup(
-        table_stream(spark, Tables(spark, tables_dir).path("statuses")), first, fresh_dir(spark, "dedup-checkpoint")
+        table_stream(spark, Tables(spark, tables_dir).path("statuses")),
+        first,
+        fresh_dir(spark, "dedup-checkpoint"),
+        add_sentiment=text_scorer(Tables(spark, tables_dir).sentiment_lexicon()),
     ).awaitTermination()
     out = fresh_dir(spark, "hourly-counts")
     query = start_hourly_counts(
         first_delivery_stream(spark, first),
-        Tables(spark, tables_dir).sentiment_lexicon(),
         TRACKED_TAGS,
         out,
         fresh_dir(spark, "hourly-checkpoint"),

@@ -37,9 +37,12 @@ class BarStore:
     def __init__(self, path: str):
         self.path = path
 
-    def merge(self, deliveries: DataFrame) -> None:
-        """Apply a batch of deliveries: the latest ``loaded_at`` per key wins."""
-        upsert(_store_rows(deliveries), self.path, bar_ops.KEY, "month", newer="loaded_at")
+    def merge(self, deliveries: DataFrame, stage_dir: str | None = None) -> None:
+        """Apply a batch of deliveries: the latest ``loaded_at`` per key wins.
+
+        Repeated with the same ``stage_dir`` after a stop, it finishes the merge.
+        """
+        upsert(_store_rows(deliveries), self.path, bar_ops.KEY, "month", newer="loaded_at", stage_dir=stage_dir)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(STORE_SCHEMA).parquet(self.path)

@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching the glob ``pattern`` that Spark has written completely."""
+    fs, p = _fs_path(spark, f"{pattern}/_SUCCESS")
+    return [found.getPath().getParent().toString() for found in fs.globStatus(p) or []]
+
+
 def is_empty_or_missing(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):

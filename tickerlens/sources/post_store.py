@@ -77,11 +77,17 @@ class PostStore:
         self.path = path
         self.times_may_change = times_may_change
 
-    def upsert(self, statuses: DataFrame, add_sentiment: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge raw status deliveries; the latest ``received_at`` wins."""
+    def upsert(
+        self, statuses: DataFrame, add_sentiment: Callable[[DataFrame], DataFrame], stage_dir: str | None = None
+    ) -> None:
+        """Merge raw status deliveries; the latest ``received_at`` wins.
+
+        Repeated with the same ``stage_dir`` after a stop, it finishes the merge.
+        """
         upsert(
             store_rows(statuses, add_sentiment), self.path, ["post_id"], "day",
             newer="received_at", partition_from_key=not self.times_may_change, track_superseded=True,
+            stage_dir=stage_dir,
         )
 
     def read(self, spark: SparkSession, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:

@@ -5,8 +5,14 @@ dynamic partition overwrite; the rest of the table is untouched.  Writes
 are rebalanced by the partition column, so each partition gets few files
 while adaptive execution still splits a partition that holds many rows.  The
 merged partitions are first written to a staging folder, so the table is
-never read and overwritten by the same job, and a failed run leaves it as
-it was.  Re-running a merge with the same rows changes nothing.
+never read and overwritten by the same job.  Re-running a merge with the same
+rows changes nothing.
+
+A stop while partitions are being replaced can leave some of them missing;
+the staged copy still holds them.  A merge repeated with the same
+``stage_dir`` finds that copy and puts it in place.  Streams name a folder
+per micro-batch, so a restart repairs the table before it goes on.  Only one
+merge may run on a table at a time.
 
 When the partition is a function of the key (a bar's trading month), a
 stored key can only live in the partitions the new rows fall into.  When
@@ -20,15 +26,14 @@ becomes empty, and readers keep only ``superseded = false``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.config import fresh_dir
-from tickerlens.sources.files import is_empty_or_missing
+from tickerlens.sources.files import finished_writes, is_empty_or_missing
 
-# Upper bound on the partition values one merge may touch; they are
-# collected to build a static partition filter.
-MAX_TOUCHED_PARTITIONS = 100_000
 SUPERSEDED = "superseded"
 
 
@@ -40,6 +45,12 @@ def _partition_filter(values: list, column: str):
     return cond
 
 
+def replace_partitions(merged: DataFrame, path: str, partition_by: str) -> None:
+    """Overwrite those partitions of the table that ``merged`` has rows for."""
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).parquet(path)
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -57,14 +68,19 @@ def upsert(
     ``partition_from_key=False`` the table carries a boolean ``superseded``
     column (added here) and readers must filter on it; ``track_superseded``
     keeps that column even for merges that search only touched partitions
-    (it is always on when ``partition_from_key=False``).
+    (it is always on when ``partition_from_key=False``).  ``stage_dir`` names
+    this merge: repeated after a stop, it finishes what was begun.
     """
     track_superseded = bool(track_superseded) or not partition_from_key
     spark = updates.sparkSession
-    stage = stage_dir or fresh_dir(spark, "upsert-stage")
     if track_superseded:
         updates = updates.withColumn(SUPERSEDED, F.lit(False))
     schema = updates.schema
+    begun = finished_writes(spark, f"{stage_dir}/*/merged") if stage_dir else []
+    if begun:
+        replace_partitions(spark.read.schema(schema).parquet(begun[0]), path, partition_by)
+        return
+    stage = f"{stage_dir}/{uuid.uuid4().hex[:12]}" if stage_dir else fresh_dir(spark, "upsert-stage")
     if is_empty_or_missing(spark, path):
         updates.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
         return
@@ -78,9 +94,9 @@ def upsert(
         live = stored.filter(~F.col(SUPERSEDED))
         homes = live.select(*keys, partition_by).join(updates.select(*keys), keys, "left_semi")
         touched_df = touched_df.unionByName(homes.select(partition_by))
-    touched = touched_df.distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
+    # No more values than the table has partitions, all of which Spark's driver
+    # lists to plan the scan.
+    touched = touched_df.distinct().collect()
     current = stored.filter(_partition_filter([r[0] for r in touched], partition_by))
     live_current = current.filter(~F.col(SUPERSEDED)) if track_superseded else current
     winners = updates
@@ -107,10 +123,4 @@ def upsert(
     merged.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(
         f"{stage}/merged"
     )
-    (
-        spark.read.schema(schema).parquet(f"{stage}/merged")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    replace_partitions(spark.read.schema(schema).parquet(f"{stage}/merged"), path, partition_by)

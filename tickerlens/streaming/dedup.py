@@ -10,16 +10,20 @@ id is always in the first batch that contains it.
 Replaying a batch after a failure finds its own rows already written and
 adds nothing, and a restart from the checkpoint resumes after the last
 committed batch: no row is ever written twice.
+
+The first deliveries can be given their ``sentiment`` on the way, for the
+streams that read them; otherwise that column reads as null.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tickerlens import schemas
 from tickerlens.config import fresh_dir
@@ -27,15 +31,22 @@ from tickerlens.functions.time import utc_date
 from tickerlens.operators.posts import STATUS_COLUMNS, first_statuses
 from tickerlens.sources.files import is_empty_or_missing
 
-OUTPUT_SCHEMA = StructType(list(schemas.STATUSES.fields) + [StructField("day", DateType())])
+OUTPUT_SCHEMA = StructType(
+    [*schemas.STATUSES.fields, StructField("sentiment", StringType()), StructField("day", DateType())]
+)
 
 
-def dedup_batch(batch: DataFrame, out_path: str, retention_days: int = 7) -> None:
+def dedup_batch(
+    batch: DataFrame,
+    out_path: str,
+    retention_days: int = 7,
+    add_sentiment: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     spark = batch.sparkSession
     stage = fresh_dir(spark, "dedup-stage")
     first = first_statuses(batch).withColumn("day", utc_date(F.col("received_at")))
     first.write.mode("errorifexists").parquet(stage)
-    first = spark.read.schema(OUTPUT_SCHEMA).parquet(stage)
+    first = spark.read.schema(first.schema).parquet(stage)
     earliest = first.agg(F.min("received_at")).first()[0]
     if earliest is None:
         return
@@ -43,13 +54,24 @@ def dedup_batch(batch: DataFrame, out_path: str, retention_days: int = 7) -> Non
         horizon = (earliest - dt.timedelta(days=retention_days + 1)).date()
         seen = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path).filter(F.col("day") >= F.lit(horizon))
         first = first.join(seen.select("id"), "id", "left_anti")
-    out = first.select(*STATUS_COLUMNS, "day").hint("rebalance", "day")
+    columns = [*STATUS_COLUMNS, "day"]
+    if add_sentiment:
+        first, columns = add_sentiment(first), [*columns, "sentiment"]
+    out = first.select(*columns).hint("rebalance", "day")
     out.write.mode("append").partitionBy("day").parquet(out_path)
 
 
-def start_dedup(statuses: DataFrame, out_path: str, checkpoint: str, retention_days: int = 7, available_now: bool = True) -> StreamingQuery:
+def start_dedup(
+    statuses: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    retention_days: int = 7,
+    available_now: bool = True,
+    add_sentiment: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Start appending first deliveries; ``add_sentiment`` comes from ``operators.sentiment.text_scorer``."""
     writer = statuses.writeStream.foreachBatch(
-        lambda batch, batch_id: dedup_batch(batch, out_path, retention_days)
+        lambda batch, batch_id: dedup_batch(batch, out_path, retention_days, add_sentiment)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

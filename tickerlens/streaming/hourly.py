@@ -2,8 +2,8 @@
 
 Two chained streaming queries:
 
-1. ``streaming.dedup`` keeps each post's first-received delivery and
-   appends it to a table of first deliveries;
+1. ``streaming.dedup`` keeps each post's first-received delivery, tags its
+   sentiment and appends it to a table of first deliveries;
 2. this module streams that table (a file source: every committed batch of
    query 1 becomes new files) and counts posts in hourly tumbling windows of
    their creation time (of their receipt, if that is earlier), with a
@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions.text import cashtags, tracked
 from tickerlens.functions.time import parse_created_at, utc_date
-from tickerlens.operators.sentiment import label, lexicon_map, score
 from tickerlens.sources.upsert import upsert
 from tickerlens.streaming.dedup import OUTPUT_SCHEMA
 
@@ -38,10 +37,10 @@ def first_delivery_stream(spark: SparkSession, first_deliveries_path: str) -> Da
     return spark.readStream.schema(OUTPUT_SCHEMA).parquet(first_deliveries_path)
 
 
-def hourly_counts(first_deliveries: DataFrame, weights, tags: list[str], lateness: str = "7 days") -> DataFrame:
+def hourly_counts(first_deliveries: DataFrame, tags: list[str], lateness: str = "7 days") -> DataFrame:
     """The streaming aggregation over first deliveries (before the sink)."""
     timed = first_deliveries.select(
-        "text", "received_at", parse_created_at(F.col("created_at")).alias("ts")
+        "text", "sentiment", "received_at", parse_created_at(F.col("created_at")).alias("ts")
     ).filter(F.col("ts").isNotNull())
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
     # No post is newer than its delivery: a creation time in the future must
@@ -49,7 +48,7 @@ def hourly_counts(first_deliveries: DataFrame, weights, tags: list[str], latenes
     pairs = timed.withColumn("event", F.least("ts", "received_at")).withWatermark("event", lateness).select(
         "event",
         hour.alias("timeslice"),
-        label(score(F.col("text"), weights)).alias("sentiment"),
+        "sentiment",
         F.explode(tracked(cashtags(F.col("text")), tags)).alias("cashtag"),
     )
     counted = pairs.groupBy(F.window("event", "1 hour").alias("w"), "timeslice", "cashtag", "sentiment").count()
@@ -60,23 +59,20 @@ def hourly_counts(first_deliveries: DataFrame, weights, tags: list[str], latenes
 
 def start_hourly_counts(
     first_deliveries: DataFrame,
-    lexicon: DataFrame,
     tags: list[str],
     out_path: str,
     checkpoint: str,
     lateness: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    weights = lexicon_map(lexicon)
-    if weights is None:
-        raise ValueError("the lexicon is too large to inline for streaming scoring")
+    """Start counting ``first_deliveries``, which carry their ``sentiment``."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", utc_date(F.col("timeslice")))
-        upsert(rows, out_path, ["cashtag", "timeslice", "seen", "sentiment"], "day")
+        upsert(rows, out_path, ["cashtag", "timeslice", "seen", "sentiment"], "day", stage_dir=f"{checkpoint}/merges/{batch_id}")
 
     writer = (
-        hourly_counts(first_deliveries, weights, tags, lateness)
+        hourly_counts(first_deliveries, tags, lateness)
         .writeStream.outputMode("update")
         .foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
