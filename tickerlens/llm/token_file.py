@@ -43,7 +43,7 @@ FITS = 0.9
 #: Ids of one segment, unless a single document has more.
 SEGMENT = 1 << 20
 #: Blocks packed at once; bounds working memory.
-CHUNK = 2048
+CHUNK = 256
 
 SEGMENT_SCHEMA = (
     "part int, segment int, n_ids long, doc_ids binary, doc_sizes binary, index binary, data binary"

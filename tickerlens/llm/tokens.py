@@ -24,6 +24,18 @@ _PARTS = r"^(?P<head>(?:[!-;=-~À-ÖØ-öø-ÿ]*[a-z0-9À-ÖØ-öø-ÿ])?)(?P<ta
 _LETTERS = "^[a-zà-öø-ÿÀ-ÖØ-Þ]+$"
 #: Runs of letters encoded as one string.
 JOINED = 1000
+#: Parts encoded at once; the tokenizer's own results take some hundred bytes an id.
+AT_ONCE = 32_000
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and how many each text has."""
+    ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for k in range(0, len(texts), at_once):
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts[k : k + at_once], add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+    return np.concatenate(ids), np.concatenate(sizes)
 
 
 def _encode(tokenizer: Tokenizer, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,22 +48,19 @@ def _encode(tokenizer: Tokenizer, parts: pa.Array) -> tuple[np.ndarray, np.ndarr
     whole = np.concatenate([np.flatnonzero(letters), np.flatnonzero(~letters)])
     runs = parts.filter(pa.array(letters)).to_pylist()
     joined = [" ".join(runs[k : k + JOINED]) for k in range(0, len(runs), JOINED)]
-    rest = parts.filter(pa.array(~letters)).to_pylist()
-    first, other = (
-        [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)] for texts in (joined, rest)
-    )
-    first_ids, other_ids = (np.fromiter(chain.from_iterable(x), np.uint32) for x in (first, other))
+    first_ids, _ = _ids(tokenizer, joined, AT_ONCE // JOINED)
+    other_ids, other_sizes = _ids(tokenizer, parts.filter(pa.array(~letters)).to_pylist(), AT_ONCE)
     vocabulary = tokenizer.get_vocab()
     ends = np.zeros(max(vocabulary.values()) + 1, bool)
     ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
     sizes = np.concatenate([
         np.diff(np.flatnonzero(ends[first_ids]), prepend=-1),
-        np.fromiter(map(len, other), np.int64, len(other)),
+        other_sizes,
     ])
     # Back to the order of the parts.
     places = np.argsort(whole)
     ids = np.concatenate([first_ids, other_ids])
-    return ids[words.spread(np.cumsum(sizes) - sizes, sizes, places)], sizes[places]
+    return words.gather(ids, np.cumsum(sizes) - sizes, sizes, places), sizes[places]
 
 
 def _distinct_ids(tokenizer: Tokenizer, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +72,7 @@ def _distinct_ids(tokenizer: Tokenizer, distinct: pa.Array) -> tuple[np.ndarray,
     ids, sizes = _encode(tokenizer, parts.dictionary)
     starts = np.cumsum(sizes) - sizes
     codes = parts.indices.to_numpy().reshape(2, -1).T
-    return ids[words.spread(starts, sizes, codes.ravel())], sizes[codes].sum(axis=1)
+    return words.gather(ids, starts, sizes, codes.ravel()), sizes[codes].sum(axis=1)
 
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +86,7 @@ def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
         return np.empty(0, np.uint32), found.starts
     ids, sizes = _distinct_ids(tokenizer, found.distinct)
     ends = np.concatenate([[0], np.cumsum(sizes[found.codes])])
-    return ids[words.spread(np.cumsum(sizes) - sizes, sizes, found.codes)], ends[found.starts]
+    return words.gather(ids, np.cumsum(sizes) - sizes, sizes, found.codes), ends[found.starts]
 
 
 def lengths(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:

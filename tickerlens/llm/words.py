@@ -76,6 +76,13 @@ def spread(starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarr
     return np.arange(total) + np.repeat(starts[codes] - (ends - n), n)
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """``values[spread(starts, sizes, codes)]``, made in pieces that bound the memory for places."""
+    at_once = 1 << 17
+    pieces = [values[spread(starts, sizes, codes[k : k + at_once])] for k in range(0, len(codes), at_once)]
+    return np.concatenate([values[:0], *pieces])
+
+
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values[starts[i]:starts[i + 1]]`` for each i; empty ranges give 0."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
