@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickerlens.llm import tokens, words
 from tickerlens.llm.staging import staged
@@ -28,7 +27,7 @@ def encoded_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_str(tokenizer)
+        model = tokens.load(tokenizer)
         for batch in words.portions(batches, "text"):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens.lengths(model, batch.column(0)), pa.int64())], ["n_tokens"]

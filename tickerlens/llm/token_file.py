@@ -31,7 +31,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickerlens.llm import tokens, words
 from tickerlens.llm.staging import attach, staged
@@ -143,7 +142,7 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        model = Tokenizer.from_str(tokenizer)
+        model = tokens.load(tokenizer)
         part = TaskContext.get().partitionId()
         number = 0
         for batch in words.portions(batches, "text"):

@@ -8,6 +8,7 @@ per batch.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,6 +29,12 @@ JOINED = 1000
 AT_ONCE = 32_000
 
 
+@lru_cache(maxsize=1)
+def load(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON text, built once for all tasks of a worker process."""
+    return Tokenizer.from_str(definition)
+
+
 def _ids(tokenizer: Tokenizer, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and how many each text has."""
     ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]

@@ -21,7 +21,8 @@ PORTION = 8 << 20
 def portions(batches: Iterator[pa.RecordBatch], text: str, size: int = PORTION) -> Iterator[pa.RecordBatch]:
     """Rows of Arrow batches, in order, in slices with up to ``size`` bytes in column ``text``.
 
-    A single longer text is a slice of its own.  No data is copied.
+    A single longer text is a slice of its own.  No data is copied.  Memory that
+    work on a slice has freed goes back to the system before the next one.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
@@ -31,6 +32,7 @@ def portions(batches: Iterator[pa.RecordBatch], text: str, size: int = PORTION)
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(first, last - first)
+            pa.default_memory_pool().release_unused()
             first = last
 
 
