@@ -28,7 +28,7 @@ def encoded_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = tokens.load(tokenizer)
-        for batch in words.portions(batches, "text"):
+        for batch in words.portions(batches, "text", tokens.PORTION):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens.lengths(model, batch.column(0)), pa.int64())], ["n_tokens"]
             )

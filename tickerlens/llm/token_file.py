@@ -145,7 +145,7 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
         model = tokens.load(tokenizer)
         part = TaskContext.get().partitionId()
         number = 0
-        for batch in words.portions(batches, "text"):
+        for batch in words.portions(batches, "text", tokens.PORTION):
             ids, starts = tokens.encode(model, batch.column(1))
             ids = np.insert(ids, starts[1:], end_id)
             ends = starts[1:] + np.arange(1, len(starts))

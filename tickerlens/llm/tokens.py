@@ -27,6 +27,8 @@ _LETTERS = "^[a-zà-öø-ÿÀ-ÖØ-Þ]+$"
 JOINED = 1000
 #: Parts encoded at once; the tokenizer's own results take some hundred bytes an id.
 AT_ONCE = 32_000
+#: Bytes of text to encode at once: the more, the more often a word repeats.
+PORTION = 24 << 20
 
 
 @lru_cache(maxsize=1)
@@ -35,6 +37,15 @@ def load(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=1)
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its piece ends a word."""
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+    return ends
+
+
 def _ids(tokenizer: Tokenizer, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and how many each text has."""
     ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
@@ -57,11 +68,8 @@ def _encode(tokenizer: Tokenizer, parts: pa.Array) -> tuple[np.ndarray, np.ndarr
     joined = [" ".join(runs[k : k + JOINED]) for k in range(0, len(runs), JOINED)]
     first_ids, _ = _ids(tokenizer, joined, AT_ONCE // JOINED)
     other_ids, other_sizes = _ids(tokenizer, parts.filter(pa.array(~letters)).to_pylist(), AT_ONCE)
-    vocabulary = tokenizer.get_vocab()
-    ends = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
     sizes = np.concatenate([
-        np.diff(np.flatnonzero(ends[first_ids]), prepend=-1),
+        np.diff(np.flatnonzero(_word_ends(tokenizer)[first_ids]), prepend=-1),
         other_sizes,
     ])
     # Back to the order of the parts.
