@@ -33,6 +33,8 @@ from tickerlens.llm.staging import extended
 
 #: Characters of the words composed at once; bounds working memory.
 CELLS = 1_000_000
+#: Piece ids decoded at once.
+PIECES = 2_000_000
 #: Weight of a character outside the vocabulary.
 FALLBACK = 1e6
 SPACE = "▁"
@@ -156,7 +158,7 @@ class Composer:
             k += n
         ids, counts = (np.concatenate(x) for x in zip(*done, strict=True))
         places = np.argsort(order)
-        return ids[words.spread(np.cumsum(counts) - counts, counts, places)], counts[places]
+        return words.gather(ids, np.cumsum(counts) - counts, counts, places), counts[places]
 
     def _shortest(self, some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lattice, n = Lattice(some, self.pieces), len(some)
@@ -228,7 +230,7 @@ def encode_texts(composer: Composer, texts: pa.Array) -> pa.ListArray:
     found = marked_words(texts)
     ids, sizes = composer.encode(found.distinct)
     ends = np.concatenate([[0], np.cumsum(sizes[found.codes])])
-    flat = ids[words.spread(np.cumsum(sizes) - sizes, sizes, found.codes)]
+    flat = words.gather(ids, np.cumsum(sizes) - sizes, sizes, found.codes)
     return pa.ListArray.from_arrays(pa.array(ends[found.starts].astype(np.int32)), pa.array(flat, pa.int32()))
 
 
@@ -250,7 +252,7 @@ def encode(docs: DataFrame, model: Transducer) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         composer = Composer(model)
-        for batch in batches:
+        for batch in words.portions(batches, "text"):
             texts = batch.column(batch.schema.get_field_index("text")).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, encode_texts(composer, texts)], [*batch.schema.names, "pieces"]
@@ -268,7 +270,7 @@ def decode(encoded: DataFrame, model: Transducer) -> DataFrame:
     surface = pa.array(model.surface, pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.portions(batches, "pieces", PIECES):
             found = decode_texts(surface, batch.column(batch.schema.get_field_index("pieces")))
             try:
                 text = found.cast(pa.string())

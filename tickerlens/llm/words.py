@@ -18,14 +18,16 @@ import pyarrow.compute as pc
 PORTION = 8 << 20
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: str, size: int = PORTION) -> Iterator[pa.RecordBatch]:
-    """Rows of Arrow batches, in order, in slices with up to ``size`` bytes in column ``text``.
+def portions(batches: Iterator[pa.RecordBatch], column: str, size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """Rows of Arrow batches, in order, in slices with up to ``size`` bytes in ``column``, or items if it holds lists.
 
-    A single longer text is a slice of its own.  No data is copied.  Memory that
+    A single longer value is a slice of its own.  No data is copied.  Memory that
     work on a slice has freed goes back to the system before the next one.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
+        values = batch.column(batch.schema.get_field_index(column))
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(ends):
