@@ -91,6 +91,19 @@ def test_forward_sum_equals_all_segmentations():
     assert np.allclose(found, [np.log(total("▁" + w)) for w in words])
 
 
+def test_long_runs_of_letters_keep_scores_finite(spark):
+    # Counts as of a very large corpus, so that an unseen piece is very rare.
+    pieces = ["▁", *"abcxyz", "ab", "▁ab", "xy", "人", "山"]
+    counts = np.full((len(pieces), 2), 0.1)
+    counts[[1, 2, 3, 7, 8], 0] = counts[[4, 5, 6, 9], 1] = counts[[10, 11], 1] = 1e9
+    model = language_id.LanguageModel(["abc", "xyz"], pieces, np.log(counts / counts.sum(axis=0)))
+    texts = ["人山" * 500, "ab abc", "xyz xy", "ab" * 700 + "c", "abc", "龘" * 90 + "xyz", "xy"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    found = sorted(language_id.predict(asked, model).collect())
+    assert [r.lang_pred for r in found] == ["xyz", "abc", "xyz", "abc", "abc", "xyz", "xyz"]
+    assert all(r.score > 0.99 for r in found)
+
+
 def test_languages_are_told_apart(spark, docs):
     known = [(f"the cat and the dog {k}", "en") for k in range(9)] + [(f"der hund und die katze {k}", "de") for k in range(9)]
     labelled = spark.createDataFrame([*known, (None, "en"), ("und", None)], "text string, lang string")

@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.llm import words
-from tickerlens.llm.lattice import Lattice, Pieces
+from tickerlens.llm.lattice import Lattice, Pieces, parts
 from tickerlens.llm.staging import extended
 
 UNKNOWN = "und"
-#: Longer runs of letters are scored in chunks of this many, so that products stay in range.
-LONGEST_WORD = 40
 #: Count added to every piece of every language.
 SMOOTHING = 0.1
 #: Words of one lattice; bounds working memory.
@@ -108,35 +106,38 @@ class Scorer:
 
     def __init__(self, model: LanguageModel):
         self.pieces = Pieces({piece: k for k, piece in enumerate(model.pieces)})
-        self.probabilities = np.exp(model.log_probabilities)
+        self.logs = model.log_probabilities
         #: A character outside the vocabulary counts as the rarest piece, in every language alike.
-        self.unknown = float(self.probabilities.min()) if self.probabilities.size else 1.0
+        self.unknown = float(self.logs.min()) if self.logs.size else 0.0
 
     def words(self, distinct: pa.Array) -> np.ndarray:
         """One row per word, one column per language."""
-        out = np.zeros((len(distinct), self.probabilities.shape[1]))
+        out = np.zeros((len(distinct), self.logs.shape[1]))
         for k in range(0, len(distinct), CHUNK):
-            out[k : k + CHUNK] = self._forward(distinct.slice(k, CHUNK))
+            cut = parts(pc.binary_join_element_wise("▁", distinct.slice(k, CHUNK), ""), self.pieces)
+            of_part = [self._forward(cut.distinct.slice(i, CHUNK)) for i in range(0, len(cut.distinct), CHUNK)]
+            for j, column in enumerate(np.concatenate(of_part).T):
+                out[k : k + CHUNK, j] = words.sums(column[cut.codes], cut.starts)
         return out
 
     def _forward(self, some: pa.Array) -> np.ndarray:
-        if pc.max(pc.utf8_length(some)).as_py() > LONGEST_WORD:
-            cut = [[w[i : i + LONGEST_WORD] for i in range(0, max(1, len(w)), LONGEST_WORD)] for w in some.to_pylist()]
-            owner = np.repeat(np.arange(len(cut)), [len(x) for x in cut])
-            scores = self.words(pa.array([y for x in cut for y in x], pa.string()))
-            return np.stack([np.bincount(owner, scores[:, j], len(cut)) for j in range(scores.shape[1])], axis=1)
-        lattice = Lattice(pc.binary_join_element_wise("▁", some, ""), self.pieces)
-        n = len(some)
-        forward = np.zeros((lattice.longest + 1, n, self.probabilities.shape[1]))
-        forward[0] = 1
+        """Sums over all segmentations, kept as logarithms so that no length takes them out of range."""
+        lattice = Lattice(some, self.pieces)
+        # Arcs reach no further than the longest piece, so rows are used in turn.
+        rows = max(self.pieces.longest, 1) + 1
+        forward = np.full((rows, len(some), self.logs.shape[1]), -np.inf)
+        forward[0] = 0
+        out = np.zeros(forward.shape[1:])
         for start in range(lattice.longest):
+            here, after = forward[start % rows], forward[(start + 1) % rows]
             for end, which, numbers in lattice.arcs(start):
-                forward[end, which] += forward[start, which] * self.probabilities[numbers]
-            here = lattice.alive[start]
-            stuck = np.flatnonzero(forward[start + 1, :here, 0] == 0)
-            forward[start + 1, stuck] += forward[start, stuck] * self.unknown
-        out = np.empty((n, forward.shape[2]))
-        out[lattice.order] = np.log(forward[lattice.sizes, np.arange(n)])
+                to = forward[end % rows]
+                to[which] = np.logaddexp(to[which], here[which] + self.logs[numbers])
+            stuck = np.flatnonzero(after[: lattice.alive[start], 0] == -np.inf)
+            after[stuck] = here[stuck] + self.unknown
+            done = slice(lattice.alive[start + 1], lattice.alive[start])
+            out[lattice.order[done]] = after[done]
+            here[: lattice.alive[start]] = -np.inf
         return out
 
 

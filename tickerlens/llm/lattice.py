@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tickerlens.llm.words import Words
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 22
 
@@ -52,6 +54,32 @@ class Pieces:
         return maybe[right], self.numbers[at[right]]
 
 
+def parts(strings: pa.Array, pieces: Pieces) -> Words:
+    """Strings cut wherever no piece spans the place.
+
+    Every segmentation of a string cuts there too, so the parts can be handled
+    on their own, and long unspaced text becomes many short strings.
+    """
+    text = "".join(strings.to_pylist())
+    chars = _chars(text)
+    spans, hashes = np.zeros(len(chars) + 1, np.int32), chars
+    for size in range(2, min(len(chars), pieces.longest) + 1):
+        hashes = hashes[:-1] * _BASE + chars[size - 1 :]
+        which, _ = pieces.find(hashes)
+        spans[which + 1] += 1
+        spans[which + size] -= 1
+    ends = np.cumsum(pc.utf8_length(strings).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = np.concatenate([[0], ends]).astype(np.int64)
+    free = np.cumsum(spans) == 0
+    free[first] = True
+    cut = np.flatnonzero(free)
+    data = text.encode()
+    places = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+    offsets = pa.py_buffer(places[cut].astype(np.int64))
+    found = pa.LargeStringArray.from_buffers(len(cut) - 1, offsets, pa.py_buffer(data)).dictionary_encode()
+    return Words(np.searchsorted(cut, first), found.indices.to_numpy(), found.dictionary)
+
+
 class Lattice:
     """Strings of one batch, longest first: ``order`` gives their places in the batch."""
 
