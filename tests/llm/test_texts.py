@@ -153,6 +153,16 @@ def test_mix_meets_targets_of_overlapping_sources(spark):
     assert mixing.mix(docs.limit(0), [1])[0].count() == 0
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_mix_meets_targets_beside_a_very_long_document(spark, seed):
+    rows = [(0, 1_000_000, ["a"])] + [(k, 300, ["a"]) for k in range(1, 2001)] + [(k, 400, ["b"]) for k in range(2001, 4001)]
+    chosen, _, quotas = mixing.mix(spark.createDataFrame(rows, "doc_id long, size long, sources array<string>"), [1, 1], seed)
+    got = chosen.collect()
+    assert len(got) == len(rows) and max(r.copies for r in got) <= 3 and quotas == {"a": 1_200_000, "b": 1_200_000}
+    for source in quotas:
+        assert sum(r["size"] * r.copies for r in got if r.sources == [source]) == pytest.approx(1_200_000, abs=400)
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.targets({"a": 100, None: 10, "b": 10}, [1, 2, 3]) == {"a": 60.0, "b": 30.0, None: 30.0}
 

@@ -5,7 +5,8 @@ sources they belong to; words then flow from these patterns to the sources'
 quotas at the least cost, where each further pass over a pattern costs more
 than the one before.  Within a pattern, documents stand in a seeded order on an
 imagined tape that runs through them up to three times; the flow says how much
-of the tape is taken.
+of the tape is taken.  Where a long document crosses the end of the flow, the
+tape is laid again over those that fit into what is left.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def mix(docs: DataFrame, weights: list[float], seed: int = 0) -> tuple[DataFrame
     array of names; a null name is a source of its own, and a null or empty
     array is that source.  Returns the rows with ``copies`` (0 to 3), the words
     of each source, and its target.  Whole documents are taken; what is missing
-    at the end of a pattern's tape is made up with a few documents that fit.
+    at the end of a pattern's tape is made up with other documents that fit.
     Reruns give the same choice.  The driver receives one row per pattern.
     """
     own = F.array_sort(F.array_distinct("sources"))
@@ -133,22 +134,22 @@ def mix(docs: DataFrame, weights: list[float], seed: int = 0) -> tuple[DataFrame
     plan = spark.createDataFrame(
         [(list(p), n, taken[p]) for p, n in patterns.items()], "sources array<string>, words long, taken long"
     )
-    # Places on the tape: sums over even slices of the seeded order, then within each.
     slices = max(1, round(sum(r["n"] for r in found) ** 0.5))
     part = F.pmod(F.shiftright("place", 20), F.lit(slices)).alias("part")
-    rows = rows.select("*", part)
-    before = Window.partitionBy("sources").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("sources", "part").agg(F.sum("size").alias("n")).select(
-        "sources", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
-    )
-    within = Window.partitionBy("sources", "part").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    taped = rows.withColumn("end", F.sum("size").over(within)).join(starts, ["sources", "part"])
-    end = F.col("first") + F.col("end")
+    taped = _laid(rows.select("*", part, F.lit(0).alias("copies"), F.col("size").alias("width"))).drop("copies")
     # A copy is taken if all of it lies before the end of the flow.
-    copies = sum(((F.col("size") > 0) & (end + k * F.col("words") <= F.col("taken"))).cast("int") for k in range(len(PASS_COSTS)))
-    chosen = staged(attach(taped, staged(plan, "mix-plan"), ["sources"]).select(
-        "doc_id", "size", "sources", "place", "taken", copies.alias("copies")), "mixed")
-    more = spark.createDataFrame(_fill(chosen), "doc_id long, more int")
+    copies = sum(
+        ((F.col("size") > 0) & (F.col("end") + k * F.col("words") <= F.col("taken"))).cast("int") for k in range(len(PASS_COSTS))
+    )
+    kept = ["doc_id", "size", "sources", "place", "part", "taken"]
+    chosen = staged(attach(taped, staged(plan, "mix-plan"), ["sources"]).select(*kept, copies.alias("copies")), "mixed")
+    gaps, before = _gaps(chosen), {}
+    while wide := [(list(p), gap) for p, (gap, usual) in gaps.items() if gap >= usual and gap != before.get(p)]:
+        before = {p: gap for p, (gap, _) in gaps.items()}
+        left = staged(spark.createDataFrame(wide, "sources array<string>, gap long"), "mix-gaps")
+        chosen = staged(_taken_again(attach(chosen, left, ["sources"], "left")).select(*kept, "copies"), "mixed")
+        gaps = _gaps(chosen)
+    more = spark.createDataFrame(_fill(chosen, {p: gap for p, (gap, _) in gaps.items()}), "doc_id long, more int")
     more = staged(more, "mix-fill")
     out = attach(chosen, more, ["doc_id"], "left").select(
         "doc_id", "size", "sources", (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies")
@@ -156,12 +157,39 @@ def mix(docs: DataFrame, weights: list[float], seed: int = 0) -> tuple[DataFrame
     return out, sizes, quotas
 
 
-def _fill(chosen: DataFrame) -> list[tuple[int, int]]:
+def _laid(rows: DataFrame) -> DataFrame:
+    """Add ``end``, the place on its pattern's tape where each row's ``width`` ends.
+
+    Rows with fewer ``copies`` come first, then the seeded order counts.  Sums are
+    made over even slices of that order, then within each.
+    """
+    keys = ["sources", "copies", "part"]
+    before = Window.partitionBy("sources").orderBy("copies", "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*keys).agg(F.sum("width").alias("n")).select(
+        *keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
+    )
+    within = Window.partitionBy(*keys).orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("end", F.sum("width").over(within)).join(starts, keys).withColumn("end", F.col("first") + F.col("end"))
+
+
+def _taken_again(rows: DataFrame) -> DataFrame:
+    """Take documents that fit into their pattern's ``gap`` once more, as far as it reaches."""
+    fits = (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("copies") < len(PASS_COSTS))
+    laid = _laid(rows.withColumn("width", F.when(fits, F.col("size")).otherwise(0)))
+    more = (F.col("width") > 0) & (F.col("end") <= F.col("gap"))
+    return laid.withColumn("copies", F.col("copies") + F.when(more, 1).otherwise(0))
+
+
+def _gaps(chosen: DataFrame) -> dict[tuple, tuple[int, int]]:
+    """Words that each pattern lacks of its flow, and the median size of its documents."""
+    gap = F.max("taken") - F.sum(F.col("size") * F.col("copies"))
+    usual = F.percentile_approx(F.when(F.col("size") > 0, F.col("size")), 0.5)
+    found = chosen.groupBy("sources").agg(gap.alias("gap"), F.coalesce(usual, F.lit(1)).alias("usual")).collect()
+    return {tuple(r["sources"]): (r["gap"], r["usual"]) for r in found}
+
+
+def _fill(chosen: DataFrame, gaps: dict[tuple, int]) -> list[tuple[int, int]]:
     """Documents to take once more so that each pattern comes closest to its flow."""
-    gaps = {
-        tuple(r["sources"]): r["gap"]
-        for r in chosen.groupBy("sources").agg((F.max("taken") - F.sum(F.col("size") * F.col("copies"))).alias("gap")).collect()
-    }
     size_class = F.floor(F.log2("size"))
     spare = (
         chosen.where((F.col("size") > 0) & (F.col("copies") < len(PASS_COSTS)))
