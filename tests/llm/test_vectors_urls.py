@@ -73,3 +73,13 @@ def test_models_learn_from_ruled_urls(spark):
     rules = [urls.Rule("org", "/", True), urls.Rule("bad", "/", False)]
     judged = urls.judge(spark.createDataFrame(rows, "url string"), rules).where("rule is null").collect()
     assert all((r.verdict == "allow") == ("good" in r.url) for r in judged)
+
+
+def test_models_tell_digits_and_long_words_apart(spark):
+    # The sections differ in a digit, or only far before the place where their pages differ.
+    rows = [(f"http://s.{end}/{n}{k:03d}/x",) for k in range(300) for end, n in (("org", 1), ("bad", 7))]
+    rows += [(f"http://s.net/{n}{k:03d}/x",) for k in range(300, 340) for n in (1, 7)]
+    rules = [urls.Rule("org", "/", True), urls.Rule("bad", "/", False)]
+    judged = urls.judge(spark.createDataFrame(rows, "url string"), rules).where("rule is null").collect()
+    least = min(r.url_score for r in judged if r.path.startswith("/1"))
+    assert least > max(r.url_score for r in judged if r.path.startswith("/7"))

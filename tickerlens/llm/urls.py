@@ -5,9 +5,10 @@ rules accept and reject.  A URL without a rule is judged by the difference of
 its log-likelihoods under the two, per character, against a threshold set on
 URLs held out of the models.
 
-Characters are folded into 40 classes (letters, one class for all digits,
-common punctuation), so a model of order three has at most 2.56 million counts
-however many URLs it has seen.
+Contexts reach from no character back to the start of the URL.  They are
+counted in a table that grows with the URLs; one seen only once is left out, so
+that the next shorter one decides.  URLs are scored in blocks, each joined with
+the contexts that occur in it.
 """
 
 from __future__ import annotations
@@ -21,12 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.llm import words
-from tickerlens.llm.staging import extended
+from tickerlens.llm.staging import extended, staged
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-PUNCTUATION = "-._~/?=&#:%"
-#: 0: start and end; 1-26: letters; 27: digits; 28-38: punctuation; 39: all else.
-SYMBOLS = 40
+#: Bytes, and the mark for start and end.
+SYMBOLS = 257
+#: Multiplier of the hash of a context.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of URLs handled at once; working memory is a few hundred times as much.
+PORTION = 1 << 18
+#: A block has up to 2 to this power URLs.
+BLOCK_BITS = 11
 #: Width of a bin when scores are counted to set the threshold.
 BIN = 0.01
 BINS = 2000
@@ -41,14 +47,6 @@ class Rule:
     allow: bool
 
 
-@dataclass
-class UrlModel:
-    """Log-likelihood ratio of a character after three others, and the least mean to accept."""
-
-    ratio: np.ndarray
-    threshold: float
-
-
 def parts(urls: DataFrame) -> DataFrame:
     """Add ``host`` and ``path`` to rows with ``url``.
 
@@ -73,85 +71,131 @@ def apply_rules(split: DataFrame, rules: list[Rule]) -> DataFrame:
     return split.withColumns({"rule": name, "allowed": allowed})
 
 
-def _codes() -> np.ndarray:
-    table = np.full(256, SYMBOLS - 1, np.int64)
-    for k, c in enumerate(LETTERS):
-        table[ord(c)] = table[ord(c.lower())] = k + 1
-    table[ord("0") : ord("9") + 1] = 27
-    for k, c in enumerate(PUNCTUATION):
-        table[ord(c)] = 28 + k
-    return table
-
-
-def grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the three before it, as a number, and where each URL's begin.
+def _texts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all URLs, the place of each in its URL, and where each URL begins.
 
-    The scheme is left out; the end counts as a character.  Null URLs are empty.
+    The scheme is left out and A-Z count as a-z.  Each URL has a mark at its
+    start and one at its end.  Null URLs are empty.
     """
-    texts = [(x or "").split("://", 1)[-1].encode() for x in urls.to_pylist()]
-    raw = _codes()[np.frombuffer(b"".join(b"\0\0\0" + x + b"\0" for x in texts), np.uint8)]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    raw[words.spread(np.cumsum(sizes + 3) - sizes - 3, np.full(len(texts), 3), np.arange(len(texts)))] = 0
-    raw[np.cumsum(sizes + 3) - 1] = 0
-    at = words.spread(np.cumsum(sizes + 3) - sizes, sizes, np.arange(len(texts)))
-    return ((raw[at - 3] * SYMBOLS + raw[at - 2]) * SYMBOLS + raw[at - 1]) * SYMBOLS + raw[at], starts
+    texts = [(x or "").split("://", 1)[-1].encode().lower() for x in urls.to_pylist()]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
+    starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    chars = np.frombuffer(b"".join(b"\0" + x + b"\0" for x in texts), np.uint8).astype(np.uint64) + np.uint64(1)
+    chars[starts[:-1]] = chars[starts[1:] - 1] = 0
+    return chars + np.uint64(1), np.arange(len(chars)) - np.repeat(starts[:-1], sizes), starts
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Witten-Bell smoothing: each order backs off to the next lower one."""
-    counts = counts.reshape((SYMBOLS,) * 4).astype(np.float64)
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(4):
-        n = counts.sum(axis=tuple(range(3 - order)))
-        total, kinds = n.sum(axis=-1, keepdims=True), (n > 0).sum(axis=-1, keepdims=True)
-        kinds = np.maximum(kinds, 1)
-        p = (n + kinds * p) / (total + kinds)
-    return np.log(p).ravel()
-
-
-def _ratio(counts: np.ndarray) -> np.ndarray:
-    return (log_probabilities(counts[1]) - log_probabilities(counts[0])).astype(np.float32)
+def _contexts(chars: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places with a context of each length, and the contexts' hashes; shortest first.
 
+    Lengths grow as 0, 1, 2, 3, 5, 8, ... up to the longest URL.
+    """
+    at = np.flatnonzero(place > 0)
+    yield at, np.zeros(len(at), np.uint64)
+    hashes, power, size, wanted, after = np.zeros(len(chars), np.uint64), np.uint64(1), 0, 1, 2
+    longest = int(place.max(initial=0))
+    while wanted <= longest:
+        while size < wanted:
+            # The hash of the characters before each place, with one more in front.
+            size += 1
+            hashes[size:] += chars[:-size] * power
+            power = np.uint64(int(power) * int(_BASE) & 0xFFFFFFFFFFFFFFFF)
+        at = np.flatnonzero(place >= size)
+        yield at, hashes[at]
+        wanted, after = after, wanted + after
+
+
+def count_contexts(known: DataFrame) -> DataFrame:
+    """Contexts seen more than once: ``context`` and ``next``, its next characters with their counts.
+
+    ``known`` has ``url`` and ``kind``: 0 rejected, 1 accepted, and 2 more if held out.
+    """
 
-def _mean_scores(ratio: np.ndarray, urls: pa.Array) -> np.ndarray:
-    found, starts = grams(urls)
-    return words.sums(ratio[found].astype(np.float64), starts) / np.diff(starts)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.portions(batches, "url", PORTION):
+            chars, place, starts = _texts(batch.column(0))
+            kind = np.repeat(batch.column(1).to_numpy(), np.diff(starts))
+            for at, context in _contexts(chars, place):
+                for k in range(4):
+                    mine = kind[at] == k
+                    of, char = context[mine], chars[at[mine]]
+                    _, first, n = np.unique(of * _BASE + char, return_index=True, return_counts=True)
+                    columns = [of[first].view(np.int64), char[first].astype(np.int32), np.full(len(n), k, np.int32), n.astype(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "char", "kind", "n"])
+
+    cells = known.select("url", "kind").mapInArrow(count, "context long, char int, kind int, n long")
+    each = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)]
+    summed = cells.groupBy("context", "char").agg(*each)
+    total = F.sum(F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3"))
+    table = summed.groupBy("context").agg(F.collect_list(F.struct("char", "n0", "n1", "n2", "n3")).alias("next"), total.alias("n"))
+    return table.where("n > 1").drop("n")
+
+
+def _mean_scores(urls: pa.Array, known: pa.Table) -> np.ndarray:
+    """Mean log-likelihood ratios: without the held-out URLs, and with them.
+
+    Witten-Bell smoothing: each context backs off to the next shorter one.
+    """
+    chars, place, starts = _texts(urls)
+    n = np.stack([known[f"n{k}"].to_numpy() for k in range(4)], axis=1).astype(np.float64)
+    n[:, 2:] += n[:, :2]
+    of = known["context"].to_numpy().view(np.uint64)
+    contexts, owner = np.unique(of, return_inverse=True)
+    total = np.stack([np.bincount(owner, x, len(contexts)) for x in n.T], axis=1)
+    kinds = np.stack([np.bincount(owner, x > 0, len(contexts)) for x in n.T], axis=1)
+    grams = of * _BASE + known["char"].to_numpy().astype(np.uint64)
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order]
+    p = np.full((len(chars), 4), 1 / SYMBOLS)
+    for at, context in _contexts(chars, place) if len(of) else ():
+        row = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+        found = contexts[row] == context
+        at, row, gram = at[found], row[found], context[found] * _BASE + chars[at[found]]
+        cell = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
+        seen = np.where((grams[cell] == gram)[:, None], n[cell], 0)
+        back = np.maximum(kinds[row], 1)
+        p[at] = (seen + back * p[at]) / (total[row] + back)
+    ratio = np.log(p[:, 1::2]) - np.log(p[:, ::2])
+    return words.sums(ratio, starts) / (np.diff(starts) - 1)[:, None]
+
+
+def score(judged: DataFrame) -> tuple[DataFrame, float]:
+    """Add ``url_score``, the mean log-likelihood ratio per character, to ``judged``.
+
+    The models learn from all rows whose ``allowed`` is not null.  Also returns
+    the least score to accept: a fifth of those URLs is held out to find where
+    accepted and rejected ones are told apart best; the scores count them too.
+    """
+    held = F.when(F.pmod(F.xxhash64("url"), F.lit(5)) == 0, 2).otherwise(0)
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+    rows = staged(
+        judged.drop("url_score").withColumns({"kind": (F.col("allowed").cast("int") + held), "block": block}), "urls"
+    )
+    table = staged(count_contexts(rows.where("kind is not null")), "url-contexts")
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.portions(batches, "url", PORTION):
+            chars, place, starts = _texts(batch.column(0))
+            blocks = np.repeat(batch.column(1).to_numpy(), np.diff(starts))
+            for at, context in _contexts(chars, place):
+                for k in np.unique(blocks):
+                    some = np.unique(context[blocks[at] == k]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), k)), pa.array(some)], ["block", "context"])
 
-def train(judged: DataFrame) -> UrlModel:
-    """Learn from all rows of ``judged`` (url, allowed) whose ``allowed`` is not null.
+    asked = rows.select("url", "block").mapInArrow(ask, "block long, context long").distinct()
+    found = asked.join(table, "context").select("block", "context", F.inline("next"))
 
-    A fifth of the URLs is held out to set the threshold at which accepted and
-    rejected URLs are told apart best; the final model counts those too.
-    """
-    known = judged.where("allowed is not null").select(
-        "url", F.col("allowed").cast("int").alias("allowed"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).cast("int").alias("held")
-    )
+    def run(urls: pa.Table, known: pa.Table) -> pa.Table:
+        scores = _mean_scores(urls["url"].combine_chunks(), known)
+        return urls.append_column("trial", pa.array(scores[:, 0])).append_column("url_score", pa.array(scores[:, 1]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, starts = grams(batch.column(0))
-            kind = batch.column(1).to_numpy() + 2 * batch.column(2).to_numpy()
-            cells, n = np.unique(np.repeat(kind, np.diff(starts)) * SYMBOLS**4 + found, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n, pa.int64())], ["cell", "n"])
-
-    rows = known.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * SYMBOLS**4, np.int64)
-    counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    counts = counts.reshape(4, -1)
-    trial = _ratio(counts[:2])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.clip(np.round(_mean_scores(trial, batch.column(0)) / BIN), -BINS, BINS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), batch.column(1)], ["bin", "allowed"])
-
-    bins = known.where("held = 1").select("url", "allowed").mapInArrow(place, "bin long, allowed int")
-    held = np.zeros((2, 2 * BINS + 1))
-    for row in bins.groupBy("bin", "allowed").count().collect():
-        held[row["allowed"], row["bin"] + BINS] = row["count"]
-    return UrlModel(_ratio(counts[:2] + counts[2:]), _threshold(held))
+    scored = rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, extended(rows, "trial double, url_score double"))
+    scored = staged(scored, "url-scores")
+    cell = F.least(F.greatest(F.round(F.col("trial") / BIN), F.lit(-BINS)), F.lit(BINS)).cast("int")
+    counts = np.zeros((2, 2 * BINS + 1))
+    for r in scored.where("kind >= 2").groupBy(cell.alias("bin"), "kind").count().collect():
+        counts[r["kind"] - 2, r["bin"] + BINS] = r["count"]
+    return scored.drop("kind", "block", "trial"), _threshold(counts)
 
 
 def _threshold(held: np.ndarray) -> float:
@@ -168,18 +212,6 @@ def _threshold(held: np.ndarray) -> float:
     return float((best[0] + best[-1]) / 2 - BINS - 0.5) * BIN
 
 
-def score(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """Add ``url_score``, the mean log-likelihood ratio per character, to ``urls``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _mean_scores(model.ratio, batch.column(batch.schema.get_field_index("url")).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "url_score"])
-
-    keep = urls.drop("url_score")
-    return keep.mapInArrow(run, extended(keep, "url_score double"))
-
-
 def judge(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add host, path, rule, url_score and verdict (``allow`` or ``block``) to ``urls``.
 
@@ -188,6 +220,6 @@ def judge(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     new = ["host", "path", "rule", "allowed", "url_score", "verdict"]
     judged = apply_rules(parts(urls.drop(*new).withColumn("url", F.col("url").cast("string"))), rules)
-    model = train(judged)
-    allowed = F.coalesce("allowed", F.col("url_score") >= model.threshold)
-    return score(judged, model).withColumn("verdict", F.when(allowed, "allow").otherwise("block")).drop("allowed")
+    scored, least = score(judged)
+    allowed = F.coalesce("allowed", F.col("url_score") >= least)
+    return scored.withColumn("verdict", F.when(allowed, "allow").otherwise("block")).drop("allowed")
