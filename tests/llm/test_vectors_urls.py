@@ -55,6 +55,15 @@ def test_nearest_neighbours_reach_nine_tenths(table, monkeypatch):
     assert hits >= 9 * len(queries)
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(k, [1.0, float(k % 3 * 9), 0.0]) for k in range(6)] + [(k, [float(k % 2), 1.0 - k % 2]) for k in range(10, 14)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(df).collect()}
+    assert {k: links[k] for k in (0, 3, 10, 11, 12, 13)} == {0: (1, 0), 3: (1, 0), 10: (1, 10), 11: (1, 11), 12: (1, 10), 13: (1, 11)}
+    first = {r.query_id: r.vec_id for r in neighbours.nearest(df, df.where("vec_id in (2, 12, 13)"), 1).collect()}
+    assert first == {2: 5, 12: 10, 13: 11}
+
+
 def test_urls_split_and_match_the_longest_rule(spark):
     rules = [urls.Rule("org", "/", True), urls.Rule("a.org", "/es/", False)]
     rows = {

@@ -13,6 +13,8 @@ pairs it finds.  Work grows with the square of the number of distinct vectors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.components import connected_components, local_components
 from tickerlens.llm.staging import staged
-from tickerlens.llm.vectors import matrix, usable
+from tickerlens.llm.vectors import lengths, matrix, usable
 
 #: Share of the vectors' squared length that the leading components hold.
 LEADING = 0.8
@@ -76,16 +78,9 @@ def _compare(x, y, threshold, axes, leading, same):
     return tuple(np.concatenate(v) for v in zip(*found, strict=True))
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """Link vectors whose cosine is ``threshold`` or more; one row per row of ``vectors``.
-
-    Returns ``vec_id``; ``n_links``, the other vectors linked directly;
-    ``component_id``, the smallest ``vec_id`` reachable by links; and ``kept``,
-    whether that is the vector itself.  Vectors without a direction (see
-    ``vectors.usable``) have no links.  ``vec_id`` must be unique.
-    """
+def _linked(good: DataFrame, threshold: float) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of vectors that all have the same length."""
     same = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")]
-    good = usable(vectors)
     distinct = staged(
         good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("*", *same),
         "vectors",
@@ -128,7 +123,21 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             F.coalesce("component", "id").alias("component_id"),
         )
     )
-    member = good.select("vec_id", *same).join(classes, ["h1", "h2"]).select("vec_id", "n_links", "component_id")
+    return good.select("vec_id", *same).join(classes, ["h1", "h2"]).select("vec_id", "n_links", "component_id")
+
+
+def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Link vectors whose cosine is ``threshold`` or more; one row per row of ``vectors``.
+
+    Returns ``vec_id``; ``n_links``, the other vectors linked directly;
+    ``component_id``, the smallest ``vec_id`` reachable by links; and ``kept``,
+    whether that is the vector itself.  Vectors without a direction (see
+    ``vectors.usable``) have no links, and there are none between vectors of
+    different lengths.  ``vec_id`` must be unique.
+    """
+    good = usable(vectors)
+    spaces = [_linked(good.where(F.size("embedding") == n), threshold) for n in lengths(good)]
+    member = reduce(DataFrame.union, spaces)
     return (
         vectors.select("vec_id")
         .join(member, "vec_id", "left")

@@ -9,6 +9,7 @@ probable part; a query is sent to several, and compared there in full.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.staging import staged
-from tickerlens.llm.vectors import matrix, usable
+from tickerlens.llm.vectors import lengths, matrix, usable
 
 #: Vectors that the partitions are learned from, at most.
 SAMPLE = 8192
@@ -107,19 +108,12 @@ def learn(x: np.ndarray, parts: int) -> Router:
     return router
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` rows of ``vectors`` with the largest inner product for each query.
-
-    Both tables have ``vec_id`` (unique) and ``embedding``; a query's own id is
-    no candidate.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``, computed in double precision; ties go to the smaller ``vec_id``.
-    Neighbours in parts that a query is not sent to are missed.  Vectors that
-    cannot be compared (see ``vectors.usable``) take no part.
-    """
+def _nearest(good: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``nearest`` for vectors and queries that all have the same length."""
     same = Window.partitionBy(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).orderBy("vec_id")
     # Of equal vectors only the first k + 1 can ever be among a query's nearest.
-    base = usable(vectors).withColumn("n", F.row_number().over(same)).where(f"n <= {k + 1}").drop("n")
-    base, asked = staged(base, "vectors"), usable(queries)
+    base = good.withColumn("n", F.row_number().over(same)).where(f"n <= {k + 1}").drop("n")
+    base = staged(base, "vectors")
     sample = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
     x = matrix(sample["embedding"])
     parts = 1 << int(np.clip(np.round(np.log2(max(base.count(), 1) / PART)), 0, np.log2(SAMPLE / 32)))
@@ -153,7 +147,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     rows, columns = blocks(indexed), blocks(sent)
     sizes = [(p, rows.get(p, 1), columns.get(p, 1)) for p in range(parts)]
-    count = vectors.sparkSession.createDataFrame(sizes, "part int, rows int, columns int")
+    count = good.sparkSession.createDataFrame(sizes, "part int, rows int, columns int")
 
     def deal(table: DataFrame, own: str, other: str) -> DataFrame:
         """Give each row its block, and a copy for each block it is compared with."""
@@ -185,3 +179,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     found = left.cogroup(right).applyInArrow(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` rows of ``vectors`` with the largest inner product for each query.
+
+    Both tables have ``vec_id`` (unique) and ``embedding``; a query's own id is
+    no candidate.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
+    ``score``, computed in double precision; ties go to the smaller ``vec_id``.
+    A query is compared with vectors of its own length.
+    Neighbours in parts that a query is not sent to are missed.  Vectors that
+    cannot be compared (see ``vectors.usable``) take no part.
+    """
+    good, asked = usable(vectors), usable(queries)
+    size = F.size("embedding")
+    return reduce(DataFrame.union, [_nearest(good.where(size == n), asked.where(size == n), k) for n in lengths(good)])

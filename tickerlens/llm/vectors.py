@@ -12,14 +12,17 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of the rows that have a direction.
 
     Left out are vectors that are null, zero or hold a null or a non-finite
-    component, and those whose length is not the table's most common one (the
-    shorter of two equally common ones).
+    component.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    good = vectors.select("vec_id", x.alias("embedding")).where(finite & F.exists(x, lambda v: v != 0))
-    sizes = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return good.where(F.size("embedding") == (sizes[0]["n"] if sizes else 0))
+    return vectors.select("vec_id", x.alias("embedding")).where(finite & F.exists(x, lambda v: v != 0))
+
+
+def lengths(good: DataFrame) -> list[int]:
+    """Numbers of components that vectors have; each is a space of its own.  0 if there are no vectors."""
+    found = good.select(F.size("embedding").alias("n")).distinct().collect()
+    return sorted(r["n"] for r in found) or [0]
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
