@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tickerlens.config import fresh_dir
 from tickerlens.llm import (
     embedding_dedup,
+    fill_middle,
     jaccard,
+    kneser_ney,
     language_id,
     mixing,
     neighbours,
@@ -137,3 +139,32 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors linked by a cosine of 0.95 or more, and the one kept of each group."""
     return embedding_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model of six sevenths of them and by single words."""
+    learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scored, tokens = kneser_ney.score(_table(spark, tables_dir, "documents"), learn)
+    return scored.select(
+        "doc_id",
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with checksums of the result and of the text rebuilt from it."""
+    made = fill_middle.rearrange(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
