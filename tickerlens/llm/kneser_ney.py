@@ -45,7 +45,7 @@ BEFORE, END = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 CODED = "portion long, places long, doc_id array<long>, learn array<boolean>, starts binary, codes binary, words binary"
 REQUEST = "shard int, portion long, hashes binary, counts binary"
-ANSWER = "order int, shard int, portion long, counts binary"
+ANSWER = "order int, shard int, portion long, sequences long, counts binary"
 SCORED = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -69,10 +69,12 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
-def _mapped(shape: tuple[int, ...], kind: type) -> np.ndarray:
-    """An array of zeros in a scratch file of this task, which vanishes with it."""
+def _mapped(x: np.ndarray) -> np.ndarray:
+    """``x`` in a memory-mapped scratch file of this task, which vanishes with it."""
     with tempfile.TemporaryFile() as file:
-        return np.memmap(file, kind, "w+", shape=shape)
+        out = np.memmap(file, x.dtype, "w+", shape=x.shape)
+    out[:] = x
+    return out
 
 
 def code(docs: DataFrame, learn: Column, order: int) -> DataFrame:
@@ -159,27 +161,25 @@ class Portion:
         """What this portion adds to its sequences of an order: hashes, and one row for each kind of count.
 
         ``longer`` holds the answers for sequences that are one word longer.
-        Row 0 counts uses, or for all but the longest order the distinct words
-        before.  Rows 1 to 4 describe what follows a sequence: the sum of
-        counts, and how many sequences have count 1, 2, and more.  Row 5
-        counts uses as a single word.
+        For the longest order, row 0 counts uses.  For others it counts the
+        distinct words before, and rows 1 to 4 describe what follows a sequence:
+        the sum of counts, and how many sequences have count 1, 2, and more.
+        For single words, the last row counts uses.
         """
         own = self.sequences(order)
         n = len(own.hashes)
-        out = np.zeros((6, n), np.int64)
+        uses, out = np.bincount(own.at[self.learned], minlength=n), []
         if longer is None:
-            out[0] = np.bincount(own.at[self.learned], minlength=n)
+            out.append(uses)
         else:
             mine = np.flatnonzero(longer[-1])
             ends, count = self.sequences(order + 1).ends[mine], longer[0][mine]
-            out[0] = np.bincount(own.at[ends], minlength=n)
             before = own.at[ends - 1]
-            out[1] = np.bincount(before, count, n)
-            for k in (1, 2, 3):
-                out[1 + k] = np.bincount(before[np.minimum(count, 3) == k], minlength=n)
+            out += [np.bincount(own.at[ends], minlength=n), np.bincount(before, count, n).astype(np.int64)]
+            out += [np.bincount(before[np.minimum(count, 3) == k], minlength=n) for k in (1, 2, 3)]
         if order == 1:
-            out[5] = np.bincount(own.at[self.learned], minlength=n)
-        return own.hashes, out
+            out.append(uses)
+        return own.hashes, np.stack(out)
 
 
 def _requests(portion: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -206,42 +206,39 @@ def _answers(order: int, requests: pa.Table) -> pa.Table:
     """
     requests = requests.sort_by("portion")
     keys = [k.as_py() for k in requests["hashes"]]
-    added = [c.as_py() for c in requests["counts"]]
-    sizes = [int.from_bytes(k[:8], "little") for k in keys]
-    every, first = _mapped((sum(sizes),), np.uint64), 0
-    for k, n in zip(keys, sizes, strict=True):
-        every[first : first + n] = _unpack_sorted(k)
-        first += n
+    every = np.concatenate([_unpack_sorted(k) for k in keys])
     every.sort()
-    distinct = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-    hashes = _mapped(distinct.shape, np.uint64)
-    hashes[:] = every[distinct]
-    del every, distinct
-    total, owned = _mapped((6, len(hashes)), np.int64), np.zeros(len(hashes), bool)
-    owner = []
-    for k, c in zip(keys, added, strict=True):
+    hashes = _mapped(every[np.diff(every, prepend=~every[:1]) != 0])
+    del every
+    total, owned, owner = 0, np.zeros(len(hashes), bool), []
+    for k, c in zip(keys, requests["counts"], strict=True):
         at = np.searchsorted(hashes, _unpack_sorted(k))
-        counts = unpack(c).astype(np.int64).reshape(6, -1)
+        counts = unpack(c.as_py()).astype(np.int64).reshape(-1, len(at))
+        total = total if owner else np.zeros((len(counts), len(hashes)), np.int64)
         total[:, at] += counts
-        mine = (counts[0] > 0) & ~owned[at]
-        owned[at[mine]] = True
-        owner.append(mine)
-    rows = [pack(np.concatenate([total[:, np.searchsorted(hashes, _unpack_sorted(k))], [m]])) for k, m in zip(keys, owner, strict=True)]
+        owner.append((counts[0] > 0) & ~owned[at])
+        owned[at[owner[-1]]] = True
+    rows = []
+    for k, mine in zip(keys, owner, strict=True):
+        at = np.searchsorted(hashes, _unpack_sorted(k))
+        rows.append(pack(np.concatenate([total[:, at], [mine]])))
     summary = [np.count_nonzero(total[0] == k) for k in (1, 2, 3, 4)]
-    summary += [total[0].sum(), np.count_nonzero(total[0] > 0), total[5].sum(), np.count_nonzero(total[5])]
+    summary += [total[0].sum(), np.count_nonzero(total[0]), total[-1].sum(), np.count_nonzero(total[-1])]
     n = len(rows) + 1
     return pa.table({
         "order": pa.array([order] * n, pa.int32()),
         "shard": pa.array([requests["shard"][0].as_py()] * n, pa.int32()),
         "portion": pa.array([*requests["portion"].to_pylist(), -1], pa.int64()),
+        "sequences": pa.array([*(len(m) for m in owner), len(hashes)], pa.int64()),
         "counts": pa.array([*rows, pack(np.array(summary))], pa.binary()),
     })
 
 
 def _joined(answers: pa.Table, order: int) -> np.ndarray:
-    """A portion's answers of one order, in order of hash: 6 rows of totals and one that marks owned sequences."""
+    """A portion's answers of one order, in order of hash: totals, and a last row that marks owned sequences."""
     some = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-    return np.concatenate([unpack(c.as_py()).astype(np.int64).reshape(7, -1) for c in some["counts"]], axis=1)
+    found = [(unpack(c.as_py()).astype(np.int64), n) for c, n in zip(some["counts"], some["sequences"].to_pylist(), strict=True)]
+    return np.concatenate([x.reshape(-1, n) for x, n in found], axis=1)
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -291,7 +288,7 @@ def probabilities(portion: Portion, answers: list[np.ndarray], summaries: list[S
 def _scores(row: dict, answers: pa.Table, summaries: list[Summary]) -> pa.Table:
     portion = Portion(row, len(summaries))
     found = [_joined(answers, k + 1) for k in range(len(summaries))]
-    count = found[0][5][portion.sequences(1).at]
+    count = found[0][-2][portion.sequences(1).at]
     base = np.log10((count + 1) / (summaries[0].tokens + summaries[0].vocabulary + 1))
     score = np.zeros(len(count))
     score[portion.real] = np.log10(probabilities(portion, found, summaries))
