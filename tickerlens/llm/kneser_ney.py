@@ -56,9 +56,11 @@ def pack(x: np.ndarray) -> bytes:
 
 
 def unpack(data: bytes) -> np.ndarray:
+    """The numbers given to ``pack``, in 32 bits if all of them fit."""
     n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).reshape(-1).view(np.uint64)
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), np.uint8).reshape(8, n)
+    size, kind = (8, np.uint64) if planes[4:].any() else (4, np.uint32)
+    return np.ascontiguousarray(planes[:size].T).reshape(-1).view(kind)
 
 
 def _pack_sorted(hashes: np.ndarray) -> bytes:
@@ -77,6 +79,17 @@ def _mapped(x: np.ndarray) -> np.ndarray:
     return out
 
 
+def _order(hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes in ascending order: their high bits are sorted with the places in the low ones."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & low).view(np.int64)
+    found = hashes[order]
+    # Different hashes with the same high bits are rare.
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(hashes)
+
+
 def code(docs: DataFrame, learn: Column, order: int) -> DataFrame:
     """Portions of coded documents: each text is ``order - 1`` pads, its words and an end."""
 
@@ -138,9 +151,9 @@ class Portion:
         self.doc_id, self.order = row["doc_id"], order
         self.learn = np.array(row["learn"], bool)
         self.starts = unpack(row["starts"]).astype(np.int64)
-        self.tokens = unpack(row["words"])[unpack(row["codes"]).astype(np.int64)]
+        self.tokens = unpack(row["words"])[unpack(row["codes"])]
         sizes = np.diff(self.starts, append=len(self.tokens))
-        self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, sizes)
+        self.place = np.arange(len(self.tokens), dtype=np.int32) - np.repeat(self.starts.astype(np.int32), sizes)
         #: Places of words and ends; the others are pads.
         self.real = self.place >= order - 1
         self.learned = self.real & np.repeat(self.learn, sizes)
@@ -151,11 +164,13 @@ class Portion:
             before = np.concatenate([[BEFORE], rolled[:-1]])
             before = (before ^ (before >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
             rolled = (before ^ (before >> np.uint64(29))) + self.tokens
-        whole = np.flatnonzero(self.place >= order - 1)
-        hashes, ends, at = np.unique(rolled[whole], return_index=True, return_inverse=True)
-        spread = np.zeros(len(self.tokens), np.int64)
-        spread[whole] = at
-        return Sequences(hashes, whole[ends], spread)
+        ends = np.flatnonzero(self.place >= order - 1)
+        ends = ends[_order(rolled[ends])]
+        rolled = rolled[ends]
+        first = np.diff(rolled, prepend=~rolled[:1]) != 0
+        at = np.zeros(len(self.tokens), np.int32)
+        at[ends] = np.cumsum(first, dtype=np.int32) - 1
+        return Sequences(rolled[first], ends[first], at)
 
     def counts(self, order: int, longer: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """What this portion adds to its sequences of an order: hashes, and one row for each kind of count.
@@ -210,26 +225,24 @@ def _answers(order: int, requests: pa.Table) -> pa.Table:
     every.sort()
     hashes = _mapped(every[np.diff(every, prepend=~every[:1]) != 0])
     del every
-    total, owned, owner = 0, np.zeros(len(hashes), bool), []
+    total, owned, asked = None, np.zeros(len(hashes), bool), []
     for k, c in zip(keys, requests["counts"], strict=True):
-        at = np.searchsorted(hashes, _unpack_sorted(k))
-        counts = unpack(c.as_py()).astype(np.int64).reshape(-1, len(at))
-        total = total if owner else np.zeros((len(counts), len(hashes)), np.int64)
+        at = np.searchsorted(hashes, _unpack_sorted(k)).astype(np.int32)
+        counts = unpack(c.as_py()).reshape(-1, len(at))
+        total = np.zeros((len(counts), len(hashes)), np.uint64) if total is None else total
         total[:, at] += counts
-        owner.append((counts[0] > 0) & ~owned[at])
-        owned[at[owner[-1]]] = True
-    rows = []
-    for k, mine in zip(keys, owner, strict=True):
-        at = np.searchsorted(hashes, _unpack_sorted(k))
-        rows.append(pack(np.concatenate([total[:, at], [mine]])))
+        mine = (counts[0] > 0) & ~owned[at]
+        owned[at[mine]] = True
+        asked.append((at, mine))
+    rows = [pack(np.concatenate([total[:, at], mine[None].astype(np.uint64)])) for at, mine in asked]
     summary = [np.count_nonzero(total[0] == k) for k in (1, 2, 3, 4)]
-    summary += [total[0].sum(), np.count_nonzero(total[0]), total[-1].sum(), np.count_nonzero(total[-1])]
+    summary += [int(total[0].sum()), np.count_nonzero(total[0]), int(total[-1].sum()), np.count_nonzero(total[-1])]
     n = len(rows) + 1
     return pa.table({
         "order": pa.array([order] * n, pa.int32()),
         "shard": pa.array([requests["shard"][0].as_py()] * n, pa.int32()),
         "portion": pa.array([*requests["portion"].to_pylist(), -1], pa.int64()),
-        "sequences": pa.array([*(len(m) for m in owner), len(hashes)], pa.int64()),
+        "sequences": pa.array([*(len(at) for at, _ in asked), len(hashes)], pa.int64()),
         "counts": pa.array([*rows, pack(np.array(summary))], pa.binary()),
     })
 
@@ -237,8 +250,8 @@ def _answers(order: int, requests: pa.Table) -> pa.Table:
 def _joined(answers: pa.Table, order: int) -> np.ndarray:
     """A portion's answers of one order, in order of hash: totals, and a last row that marks owned sequences."""
     some = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-    found = [(unpack(c.as_py()).astype(np.int64), n) for c, n in zip(some["counts"], some["sequences"].to_pylist(), strict=True)]
-    return np.concatenate([x.reshape(-1, n) for x, n in found], axis=1)
+    found = zip(some["counts"], some["sequences"].to_pylist(), strict=True)
+    return np.concatenate([unpack(c.as_py()).reshape(-1, n) for c, n in found], axis=1)
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -279,9 +292,10 @@ def probabilities(portion: Portion, answers: list[np.ndarray], summaries: list[S
         at = portion.sequences(k + 1).at
         count, off = found[0][at[real]], summary.discounts
         known = before[0] > 0
-        kept = count - off[np.minimum(count, 3)] + off[1:] @ before[1:] * out
-        out[known] = kept[known] / before[0][known]
-        before = found[1:5, at[real - 1]]
+        out *= sum(d * b for d, b in zip(off[1:], before[1:], strict=True)) + ~known
+        out += count - off[np.minimum(count, 3)]
+        out /= np.maximum(before[0], 1)
+        before = found[1:5, at[real - 1]] if k + 1 < len(answers) else before
     return out
 
 
