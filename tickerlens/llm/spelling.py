@@ -3,22 +3,21 @@
 Near words are found through an index of grams of variable length:
 
 1. Every place of a word starts a gram.  It begins with ``SHORTEST`` characters
-   and takes one more for as long as too many words hold it, up to ``LONGEST``.
-   So common beginnings of grams are pruned from the dictionary.
-2. One edit can only affect grams that hold the edited place.  Each word's
-   bound is the largest number of its grams that any one edit affects.
-3. Of two near words, each has at least one unaffected gram among its rarest
-   ones, one more of them than its bound, and so they share a gram there.  Lists
-   of those grams alone are merged, split by the gram's place and the word's
-   length, and each pair is verified by its edit distance before it leaves the merge.
-
-Words are at least ``SHORTEST_WORD`` characters long, which leaves some gram
-unaffected by any edit.
+   and takes one more for as long as it is frequent, up to ``LONGEST``.  Frequent
+   grams are a small dictionary; all others are pruned from it.
+2. One edit can only affect grams that hold the edited place.  So a word asks for
+   its rarest grams, as many as it takes until no edit affects all of them.
+3. Near words have one of those grams, at the same place or the next.  The lists
+   of words asked for are merged, split by place and word length, and each pair is
+   verified by its edit distance before it leaves the merge.
+
+Words are at least ``SHORTEST_WORD`` characters long, so that their first and
+last gram never overlap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.llm.staging import staged
@@ -28,8 +27,8 @@ SHORTEST_WORD = 7
 RUN = f"[A-Za-zÀ-ÿ]{{{SHORTEST_WORD},}}"
 #: Characters of a gram, word marks included.
 SHORTEST, LONGEST = 3, 6
-#: A gram in more words than this takes another character.
-FREQUENT = 50
+#: A gram at more places than this, and at more than one in SPARSE words, takes another character.
+FREQUENT, SPARSE = 50, 20_000
 #: A word is a variant of a near one that is this many times as frequent.
 TIMES = 10
 
@@ -48,55 +47,80 @@ def runs(docs: DataFrame) -> DataFrame:
     return found.withColumn("word", F.translate("word", UPPER, LOWER))
 
 
-def grams(words: DataFrame) -> DataFrame:
-    """The grams of each word: an array ``grams`` of (words that hold it, gram, place, place behind it)."""
+def _marked(words: DataFrame) -> DataFrame:
+    """One row for each place of each word where a gram can start; ``marked`` has a mark at each end."""
     marked = words.select("word", F.concat(F.lit("^"), F.col("word"), F.lit("$")).alias("marked"))
-    size = F.length("marked")
-    places = F.sequence(F.lit(0), size - SHORTEST)
-    prefixes = F.flatten(
-        F.transform(
-            places,
-            lambda p: F.transform(
-                F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), size - p)),
-                lambda q: F.struct(p.alias("place"), q.alias("length"), F.substring("marked", p + 1, q).alias("gram")),
-            ),
+    places = F.sequence(F.lit(0), F.length("marked") - SHORTEST)
+    return marked.select("word", "marked", F.explode(places).alias("place"))
+
+
+def _gram(length: int) -> Column:
+    return F.substring("marked", F.col("place") + 1, F.lit(length))
+
+
+def frequent_grams(words: DataFrame) -> DataFrame:
+    """``gram`` and number of places ``held``, for short grams at more than one place in ``SPARSE`` words.
+
+    There are at most ``SPARSE`` times the average number of places in a word,
+    for each length, so the table is small however many words there are.
+    """
+    least = max(FREQUENT, words.count() // SPARSE)
+    short = F.array(*[_gram(n) for n in range(SHORTEST, LONGEST)])
+    each = _marked(words).select(F.explode(F.array_distinct(short)).alias("gram"))
+    return each.groupBy("gram").agg(F.count("*").alias("held")).where(F.col("held") > least)
+
+
+def grams(words: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The grams of each word: an array ``grams`` of (held, place, end, gram).
+
+    ``held`` is the number of places with the frequent gram that was made longer, 0 if there was none.
+    """
+    found = _marked(words).withColumns({"gram": _gram(SHORTEST), "held": F.lit(0).cast("long")})
+    for length in range(SHORTEST, LONGEST):
+        known = F.broadcast(frequent.select(F.col("gram").alias("known"), F.col("held").alias("more")))
+        found = found.join(known, F.col("gram") == F.col("known"), "left").select(
+            "word", "marked", "place", F.coalesce("more", "held").alias("held"),
+            F.when(F.col("more").isNotNull(), _gram(length + 1)).otherwise(F.col("gram")).alias("gram"),
         )
-    )
-    each = marked.select("word", size.alias("size"), F.explode(prefixes).alias("g")).select("word", "size", "g.*")
-    held = each.groupBy("gram").agg(F.count("*").alias("held"))
-    known = each.join(held, "gram")
-    last = (F.col("held") <= FREQUENT) | (F.col("length") == LONGEST) | (F.col("place") + F.col("length") == F.col("size"))
-    # Longer prefixes are held by fewer words, so the first that may be the last is the gram.
-    chosen = known.where(last).groupBy("word", "place").agg(
-        F.min(F.struct("length", "held", "gram")).alias("g")
-    )
-    gram = F.struct("g.held", "g.gram", "place", (F.col("place") + F.col("g.length")).alias("end"))
-    return chosen.groupBy("word").agg(F.collect_list(gram).alias("grams"))
+    gram = F.struct("held", "place", (F.col("place") + F.length("gram")).alias("end"), "gram")
+    return found.groupBy("word").agg(F.array_sort(F.collect_list(gram)).alias("grams"))
 
 
-def signatures(decomposed: DataFrame) -> DataFrame:
-    """The rarest grams of each word, one more than any one edit affects: ``word``, ``gram``, ``place``."""
-    edits = F.sequence(F.lit(1), F.array_max(F.transform("grams", lambda g: g["end"])))
-    affected = F.transform(edits, lambda e: F.size(F.filter("grams", lambda g: (g["place"] <= e) & (e < g["end"]))))
-    ordered = F.array_sort(F.transform("grams", lambda g: F.struct(g["held"], g["gram"], g["place"])))
-    found = decomposed.select("word", ordered.alias("ordered"), F.array_max(affected).alias("bound"))
-    border = F.element_at("ordered", F.col("bound") + 1)
-    # A gram that a word holds twice counts with all its places.
-    kept = F.filter("ordered", lambda g: F.struct(g["held"], g["gram"]) <= F.struct(border["held"], border["gram"]))
-    return found.select("word", F.explode(kept).alias("g")).select("word", "g.gram", "g.place")
+def asked(grams: Column) -> Column:
+    """The rarest grams, as many as it takes until no edit affects all of them.
+
+    An edit affects the grams that hold its place, so it affects all only where they overlap.
+    """
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("low"), F.lit(2**31 - 1).alias("high"))
+    overlap = F.aggregate(
+        grams,
+        start,
+        lambda s, g: F.when(s["low"] >= s["high"], s).otherwise(
+            F.struct(
+                (s["n"] + 1).alias("n"),
+                F.greatest(s["low"], g["place"]).alias("low"),
+                F.least(s["high"], g["end"]).alias("high"),
+            )
+        ),
+    )
+    return F.slice(grams, F.lit(1), overlap["n"])
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """Pairs of words that one inserted, deleted or replaced character tells apart: ``word``, ``near``, both ways."""
-    index = staged(signatures(grams(words)), "grams").withColumn("size", F.length("word"))
-    moved = index.select(
-        F.col("word").alias("near"), "gram",
-        F.explode(F.array(*[F.col("place") + k for k in (-1, 0, 1)])).alias("place"),
-        F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("size"),
-    )
-    one_edit = (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = index.join(moved, ["gram", "place", "size"]).where(one_edit).select("word", "near")
-    return pairs.unionAll(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    decomposed = staged(grams(words, staged(frequent_grams(words), "frequent")), "grams")
+    size = F.length("word")
+    lists = decomposed.select(F.col("word").alias("near"), size.alias("size"), F.explode("grams").alias("g"))
+    lists = lists.select("near", "size", "g.place", "g.gram")
+    # A word looks for others of its size, and for longer ones, whose grams may have moved on by one place.
+    where = F.array(*[F.struct((size + m).alias("size"), F.lit(k).alias("moved")) for m, k in ((0, 0), (1, 0), (1, 1))])
+    asking = decomposed.select("word", F.explode(asked(F.col("grams"))).alias("g"), where.alias("where"))
+    asking = asking.select("word", "g.gram", "g.place", F.explode("where").alias("w"))
+    asking = asking.select("word", "gram", (F.col("place") + F.col("w.moved")).alias("place"), "w.size")
+    once = (F.length("near") > size) | (F.col("word") < F.col("near"))
+    found = asking.join(lists, ["gram", "place", "size"]).where(once & (F.levenshtein("word", "near", 1) == 1))
+    pairs = found.select("word", "near").distinct()
+    return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("p")).select("p.*")
 
 
 def variants(words: DataFrame) -> DataFrame:
