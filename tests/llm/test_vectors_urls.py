@@ -92,3 +92,19 @@ def test_models_tell_digits_and_long_words_apart(spark):
     judged = urls.judge(spark.createDataFrame(rows, "url string"), rules).where("rule is null").collect()
     least = min(r.url_score for r in judged if r.path.startswith("/1"))
     assert least > max(r.url_score for r in judged if r.path.startswith("/7"))
+
+
+def test_very_small_and_large_vectors_link(spark):
+    rows = [(1, [1e-200, 0.0]), (2, [3e-200, 1e-205]), (3, [0.0, 1e200]), (4, [0.0, 2e200]), (5, [1.0, -1.0])]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)]
+
+
+def test_tied_neighbours_come_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 50)
+    # The second component does not matter to the query, so all scores are equal.
+    rows = [(0, [1.0, 0.0])] + [(k, [1.0, k / 7]) for k in range(1, 200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "LEAST", 100)
+    found = neighbours.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 21))

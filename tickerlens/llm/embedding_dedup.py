@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.components import connected_components, local_components
 from tickerlens.llm.staging import staged
-from tickerlens.llm.vectors import lengths, matrix, usable
+from tickerlens.llm.vectors import directions, lengths, matrix, usable
 
 #: Share of the vectors' squared length that the leading components hold.
 LEADING = 0.8
@@ -38,7 +38,7 @@ def principal_components(distinct: DataFrame) -> tuple[np.ndarray, int]:
         for batch in batches:
             x = matrix(batch.column(0))
             if len(x):
-                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                x = directions(x)
                 total = total + x.T @ x
         if not np.isscalar(total):
             cells = total.ravel()
@@ -56,7 +56,7 @@ def _compare(x, y, threshold, axes, leading, same):
     """Pairs (row of x, row of y) with a cosine of the threshold or more."""
 
     def turned(v):
-        unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+        unit = directions(v)
         t = unit @ axes
         rest = np.linalg.norm(t[:, leading:], axis=1)
         return unit, np.concatenate([t[:, :leading], rest[:, None]], axis=1).astype(np.float32)

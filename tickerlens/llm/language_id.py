@@ -43,7 +43,9 @@ class LanguageModel:
 def letters(texts: pa.Array) -> words.Words:
     """Lower-case words of each text with everything but letters taken out."""
     found = words.split(texts)
-    plain = pc.replace_substring_regex(pc.utf8_lower(found.distinct), r"[^\pL\pM]+", "").dictionary_encode()
+    plain = pc.replace_substring_regex(pc.utf8_lower(found.distinct), r"[^\pL\pM]+", "")
+    # Marks alone, as in many emoji, are no word.
+    plain = pc.if_else(pc.match_substring_regex(plain, r"\pL"), plain, "").dictionary_encode()
     codes = plain.indices.to_numpy(zero_copy_only=False)[found.codes] if len(found.codes) else found.codes
     sizes = pc.utf8_length(plain.dictionary).to_numpy(zero_copy_only=False)
     keep = sizes[codes] > 0 if len(codes) else np.zeros(0, bool)

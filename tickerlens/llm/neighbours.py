@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.staging import staged
-from tickerlens.llm.vectors import lengths, matrix, usable
+from tickerlens.llm.vectors import directions, lengths, matrix, usable
 
 #: Vectors that the partitions are learned from, at most.
 SAMPLE = 8192
@@ -38,7 +38,7 @@ class Router:
     constants: np.ndarray
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
-        z = x / np.linalg.norm(x, axis=1, keepdims=True) @ self.weights + self.constants
+        z = directions(x) @ self.weights + self.constants
         z = np.exp(z - z.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
@@ -96,7 +96,7 @@ def learn(x: np.ndarray, parts: int) -> Router:
     wanted = np.zeros((len(x), parts))
     rows = np.repeat(np.arange(len(x)), GRAPH + 1)
     np.add.at(wanted, (rows, np.concatenate([part[:, None], part[near]], axis=1).ravel()), 1 / (GRAPH + 1))
-    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    unit = directions(x)
     router = Router(np.zeros((x.shape[1], parts)), np.zeros(parts))
     speed, pull = np.zeros_like(router.weights), np.zeros(parts)
     for _ in range(300):
@@ -134,51 +134,66 @@ def _nearest(good: DataFrame, asked: DataFrame, k: int) -> DataFrame:
                 rows = np.repeat(np.arange(len(v)), n)
                 nth = np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
                 taken = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(order[rows, nth], pa.int32())], ["vec_id", "embedding", "part"])
+                part, nth = pa.array(order[rows, nth], pa.int32()), pa.array(nth, pa.int32())
+                yield pa.RecordBatch.from_arrays([*taken.columns, part, nth], ["vec_id", "embedding", "part", "nth"])
 
         return run
 
-    schema = "vec_id long, embedding array<double>, part int"
+    schema = "vec_id long, embedding array<double>, part int, nth int"
     indexed = staged(base.select("vec_id", "embedding").mapInArrow(route(False), schema), "indexed")
     sent = staged(asked.select("vec_id", "embedding").mapInArrow(route(True), schema), "queries")
 
     def blocks(table: DataFrame) -> dict[int, int]:
         return {r["part"]: -(-r["count"] // BLOCK) for r in table.groupBy("part").count().collect()}
 
-    rows, columns = blocks(indexed), blocks(sent)
-    sizes = [(p, rows.get(p, 1), columns.get(p, 1)) for p in range(parts)]
-    count = good.sparkSession.createDataFrame(sizes, "part int, rows int, columns int")
-
-    def deal(table: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(table: DataFrame, count: DataFrame, own: str, other: str) -> DataFrame:
         """Give each row its block, and a copy for each block it is compared with."""
         mine = F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(own[0])
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[0])
-        return table.join(F.broadcast(count), "part").select("vec_id", "embedding", "part", mine, every)
+        return table.join(F.broadcast(count), "part").select("vec_id", "embedding", "least", "part", mine, every)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, query_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(ids) and len(query_ids):
-            v, q = matrix(left["embedding"]), matrix(right["embedding"])
+            v, q, least = matrix(left["embedding"]), matrix(right["embedding"]), right["least"].to_numpy()
             for i in range(0, len(q), 512):
                 products = q[i : i + 512] @ v.T
-                some = min(len(ids), 2 * k + 1)
-                best = np.argpartition(-products, some - 1, axis=1)[:, :some]
-                a, b = np.repeat(np.arange(i, i + len(products)), some), best.ravel()
+                some = min(len(ids), k + 1)
+                border = np.partition(products, len(ids) - some, axis=1)[:, len(ids) - some]
+                # Products of a whole block are rounded otherwise than single ones, which decide.
+                border = np.maximum(border, least[i : i + 512])
+                a, b = np.nonzero(products >= (border - 1e-9 * np.abs(border))[:, None])
+                a += i
                 score = np.einsum("ij,ij->i", q[a], v[b])
                 order = np.lexsort((ids[b], -score, a))
-                order = order[ids[b[order]] != query_ids[a[order]]]
+                order = order[(ids[b[order]] != query_ids[a[order]]) & (score[order] >= least[a[order]])]
                 nth = np.arange(len(order)) - np.searchsorted(a[order], a[order])
                 order = order[nth < k]
                 out.append((query_ids[a[order]], ids[b[order]], score[order]))
         found = [np.concatenate(c) for c in zip(*out, strict=True)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], found, strict=True)))
 
-    left = deal(indexed, "rows", "columns").groupBy("part", "r", "c")
-    right = deal(sent, "columns", "rows").groupBy("part", "r", "c")
-    found = left.cogroup(right).applyInArrow(compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rows = blocks(indexed)
+
+    def search(some: DataFrame) -> DataFrame:
+        columns = blocks(some)
+        sizes = [(p, rows.get(p, 1), columns.get(p, 1)) for p in range(parts)]
+        count = good.sparkSession.createDataFrame(sizes, "part int, rows int, columns int")
+        left = deal(indexed.withColumn("least", F.lit(0.0)), count, "rows", "columns").groupBy("part", "r", "c")
+        right = deal(some, count, "columns", "rows").groupBy("part", "r", "c")
+        return left.cogroup(right).applyInArrow(compare, "query_id long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    # The likeliest part comes first, so that others return only what is no worse than its k-th row.
+    anything = F.lit(float("-inf"))
+    first = staged(best(search(sent.where("nth = 0").withColumn("least", anything))), "nearest")
+    reached = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    others = sent.where("nth > 0").join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", anything))
+    return best(first.drop("rank").unionAll(search(staged(others, "queries"))))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -25,6 +25,16 @@ def lengths(good: DataFrame) -> list[int]:
     return sorted(r["n"] for r in found) or [0]
 
 
+def directions(x: np.ndarray) -> np.ndarray:
+    """Rows of ``x``, none of them zero, at length 1.
+
+    Their largest components are taken out first, so that squares of very small
+    or very large ones stay in range.
+    """
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def matrix(lists: pa.Array) -> np.ndarray:
     """Equally long lists of numbers as rows."""
     if isinstance(lists, pa.ChunkedArray):
