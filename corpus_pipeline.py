@@ -2,12 +2,17 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a table that is written
 and read again as the next one's ``docs``.  All but the last return the columns
-of ``documents``.  Rows that a stage rejects are gone; the others keep their
-content.
+of ``documents``, and any others that the table has, whatever their names.  Rows
+that a stage rejects are gone; the others keep their content, but for a missing
+``lang``, which the first stage fills in.  Null texts count as empty, repeated
+rows are judged alike, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +22,44 @@ from tickerlens.llm.staging import attach, staged
 from tickerlens.sources.tables import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ["doc_id", "text", "source", "lang"]
+
+
+def with_all_columns(stage: Stage) -> Stage:
+    """Keeps the columns that a stage does not use apart, so that no name clashes with its own."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        others = F.struct(F.lit(None).alias("none"), *[c for c in docs.columns if c not in USED])
+        kept = stage(spark, docs.select(*USED, others.alias("others")), tables_dir)
+        return kept.select([c if c in USED else F.col("others")[c].alias(c) for c in docs.columns])
+
+    return run
+
+
+@with_all_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: those without letters."""
+    """Drop texts in which no language can be told: those without letters.
+
+    A missing ``lang`` is filled with the one predicted.  If no text has a
+    ``lang``, there is nothing to learn from, and it stays missing.
+    """
     model = language_id.train(docs, tokenizer_file(PIECE_MODEL))
-    judged = language_id.predict(docs, model)
-    return judged.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
 
+@with_all_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop toxic and worthless texts."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     return quality.judge(docs, labels).where(F.col("quality") >= LEAST_QUALITY).select(docs.columns)
 
 
+@with_all_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     found = staged(jaccard.similar_documents(docs), "components")
@@ -37,6 +67,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return attach(docs, extra, ["doc_id"], "left").where("_extra is null").select(docs.columns)
 
 
+@with_all_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come in their target shares."""
     chosen, _, _ = mixing.mix(sized(docs), SOURCE_WEIGHTS)
