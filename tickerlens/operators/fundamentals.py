@@ -40,11 +40,10 @@ def _ratio(num: str, den: str) -> Column:
     return F.when(F.col(den) != 0, F.col(num) / F.col(den))
 
 
-def fundamental_ratios(filings: DataFrame) -> DataFrame:
-    """Cash, current, debt and cash-flow-to-debt ratios per company year."""
+def with_ratios(filings: DataFrame) -> DataFrame:
+    """Filings with their cash, current, debt and cash-flow-to-debt ratios."""
     return filings.select(
-        "ticker",
-        "fiscal_year",
+        "*",
         _ratio("cash", "current_liabilities").alias("cash_ratio"),
         _ratio("current_assets", "current_liabilities").alias("current_ratio"),
         _ratio("long_term_debt", "total_equity").alias("debt_ratio"),
@@ -52,6 +51,11 @@ def fundamental_ratios(filings: DataFrame) -> DataFrame:
     )
 
 
+def fundamental_ratios(filings: DataFrame) -> DataFrame:
+    """The four ratios per company year."""
+    return with_ratios(filings).select("ticker", "fiscal_year", *RATIOS)
+
+
 def bad_condition(debt_limit: float = 2.0, floor: float = 1.0) -> Column:
     """High leverage and weak liquidity; a null ratio fails."""
     return (
