@@ -114,10 +114,14 @@ def filter_cashtag(posts: DataFrame, tag: str, tag_col: str = "cashtags") -> Dat
 
 
 def late_arrivals(statuses: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Posts first received more than ``lateness_seconds`` after creation."""
+    """Posts first received more than ``lateness_seconds`` after creation.
+
+    Deliveries may disagree on the creation time: the latest that has one decides.
+    """
+    time = parse_created_at(F.col("created_at"))
     first = statuses.groupBy("id").agg(
         F.min("received_at").alias("first_received_at"),
-        F.max(parse_created_at(F.col("created_at"))).alias("created_at"),
+        F.max_by(time, F.when(time.isNotNull(), F.col("received_at"))).alias("created_at"),
     )
     delay_us = F.unix_micros("first_received_at") - F.unix_micros("created_at")
     return first.filter(delay_us > lateness_seconds * 1_000_000).select(

@@ -103,7 +103,7 @@ WITH d AS (
     CASE WHEN regexp_matches(created_at, '^(?i)(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
          THEN try_strptime(created_at[5:], '%b %d %H:%M:%S %z %Y') END AS ts
   FROM statuses),
-f AS (SELECT id, max(ts) AS created_at, min(received_at) AS first_received_at FROM d GROUP BY id)
+f AS (SELECT id, arg_max(ts, received_at) FILTER (ts IS NOT NULL) AS created_at, min(received_at) AS first_received_at FROM d GROUP BY id)
 SELECT id AS post_id, created_at, first_received_at,
   CAST(floor((epoch_us(first_received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM f WHERE epoch_us(first_received_at) - epoch_us(created_at) > CAST(3600 AS BIGINT) * 1000000

@@ -83,6 +83,14 @@ LANG_SAMPLES = StructType(
     ]
 )
 
+SENTIMENT_SAMPLES = StructType(
+    [
+        StructField("sample_id", LongType()),
+        StructField("label", StringType()),
+        StructField("text", StringType()),
+    ]
+)
+
 # The training table as exported: the symbol lives in the folder name, the
 # thirteen fields follow in this order and are bound by position on read.
 TRAINING_EXPORT = StructType(

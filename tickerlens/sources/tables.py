@@ -48,6 +48,10 @@ def read_lang_samples(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.LANG_SAMPLES)
 
 
+def read_sentiment_samples(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, schemas.SENTIMENT_SAMPLES)
+
+
 class Tables:
     """The input tables of one folder, read lazily with fixed schemas."""
 
@@ -75,3 +79,6 @@ class Tables:
 
     def lang_samples(self) -> DataFrame:
         return read_lang_samples(self.spark, self.path("lang_samples"))
+
+    def sentiment_samples(self) -> DataFrame:
+        return read_sentiment_samples(self.spark, self.path("sentiment_samples"))
