@@ -47,9 +47,12 @@ def screens_job(
     ``fiscal_year`` and the four ratios.  Fails if ``out_dir`` exists.
     Returns the written rows read back.  ``read`` reads the filings: Parquet, or
     headered CSV files with ``sources.csv_inputs.read_fundamentals_csv``.
+    Filings without a fiscal year are set aside in ``out_dir/_without_year`` (Parquet).
     """
-    ratios = fun.fundamental_ratios(fun.load_filings(read(spark, filings_path)))
+    filings = read(spark, filings_path)
+    ratios = fun.fundamental_ratios(fun.load_filings(filings.where("fiscal_year is not null")))
     write_csv(fun.screens(ratios), out_dir, ["screen", "ticker"], ["fiscal_year"])
+    filings.where("fiscal_year is null").write.parquet(f"{out_dir}/_without_year")
     fields = StructType(
         [StructField("fiscal_year", IntegerType())]
         + [StructField(r, DoubleType()) for r in fun.RATIOS]

@@ -20,6 +20,7 @@ from tickerlens.operators import bars as bar_ops
 from tickerlens.operators import regression as reg
 from tickerlens.operators.indicators import indicator_frame
 from tickerlens.operators.signals import PRICE_INDEX_COLUMNS, TRAINING_COLUMNS, with_signal
+from tickerlens.sources.csv_inputs import read_prices_csv
 from tickerlens.sources.exports import read_csv_by_position, write_csv
 from tickerlens.sources.files import exists
 from tickerlens.sources.model_store import ModelStore
@@ -91,6 +92,20 @@ def price_index_job(
     return read_price_index_export(spark, out.price_index)
 
 
+def prediction_job(spark: SparkSession, bars_path: str, out_dir: str) -> DataFrame:
+    """From headered price CSV files to predictions: index, training table, models and scores.
+
+    Everything is written below ``out_dir``, which must not exist.  Returns the
+    signal, close (``label``) and predicted close of every model example.
+    """
+    index = price_index_job(spark, bars_path, out_dir, read=read_prices_csv)
+    training, models = PriceExports(out_dir).training, f"{out_dir}/models"
+    model_training_job(spark, training, models)
+    scored = model_scoring_job(spark, training, models, f"{out_dir}/predictions")
+    signals = index.select("symbol", "trade_date", "signal")
+    return scored.join(signals, ["symbol", "trade_date"]).select("symbol", "trade_date", "signal", "label", "prediction")
+
+
 def model_training_job(spark: SparkSession, training_path: str, models_path: str) -> DataFrame:
     """Fit one model per symbol from a training export and save the models."""
     examples = reg.feature_vectors(read_training_export(spark, training_path))

@@ -7,6 +7,8 @@ spacing ignored, and cast with ``try_cast`` so a malformed value becomes
 null instead of failing the job.  When a price file has no symbol column
 the symbol is its file name without extension.  All files read together
 must share one header layout; a file with another layout fails the read.
+Text may be quoted, with quotes inside it doubled, and then hold commas and
+line breaks; it arrives unchanged.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ FILING_HEADERS = {
 def _read_headered(spark: SparkSession, path: str) -> DataFrame:
     """All files of one read share the first file's header layout; a file
     whose header differs fails the read instead of shifting columns."""
-    return spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"').csv(path)
 
 
 def _norm(name: str) -> str:
@@ -98,20 +100,19 @@ def read_fundamentals_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered filing CSV files as raw filings (``FILINGS``).
 
     The fiscal year may be written as ``2012.0``, and is the period end's year
-    where it is missing; rows with neither are left out.
+    where it is missing; in rows with neither it is null.
     """
     raw = _read_headered(spark, path)
     bound = _bind(raw, FILING_HEADERS)
     cols = []
     for field in FILINGS.fields:
         if field.name in bound:
-            number = "CAST(try_cast(`{0}` AS decimal(20,4)) AS int)" if field.name == "fiscal_year" else "try_cast(`{0}` AS {1})"
+            number = "try_cast(try_cast(`{0}` AS decimal(20,4)) AS int)" if field.name == "fiscal_year" else "try_cast(`{0}` AS {1})"
             value = F.expr(number.format(bound[field.name], field.dataType.simpleString()))
         else:
             value = F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
     df = raw.select(*cols).withColumn("fiscal_year", F.coalesce("fiscal_year", F.year("period_end")))
-    df = df.filter(F.col("fiscal_year").isNotNull())
     # Files without filing metadata: one filing per ticker and year.
     return df.withColumn(
         "accession_no",
