@@ -14,7 +14,7 @@ batch and streaming frames alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +53,8 @@ def post_times(statuses: DataFrame) -> DataFrame:
     return statuses.select("id", "created_at", parse_created_at(F.col("created_at")).alias("ts"))
 
 
-def flatten_posts(statuses: DataFrame) -> DataFrame:
-    """The flat post record of each status row (stateless)."""
+def flatten_posts(statuses: DataFrame, keep: Sequence[str] = ("received_at",)) -> DataFrame:
+    """The flat post record of each status row (stateless), and those columns of ``keep`` that it has."""
     return statuses.select(
         F.col("id").alias("post_id"),
         F.col("user.screen_name").alias("user_name"),
@@ -66,7 +66,7 @@ def flatten_posts(statuses: DataFrame) -> DataFrame:
         F.coalesce(
             F.transform("hashtag_entities", lambda h: h["text"]), F.array().cast("array<string>")
         ).alias("hashtags"),
-        *[c for c in ["received_at"] if c in statuses.columns],
+        *[c for c in keep if c in statuses.columns],
     )
 
 

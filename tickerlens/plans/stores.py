@@ -16,7 +16,9 @@ from tickerlens.plans.posts import REPORT_END, REPORT_START, TOP_K, TRACKED_TAGS
 from tickerlens.plans.reports import sentiment_report, word_report
 from tickerlens.sources.bar_store import BarStore
 from tickerlens.sources.post_store import POST_STORE_COLUMNS, PostStore
+from tickerlens.sources.post_versions import PostVersions, sentiment_by_version
 from tickerlens.sources.tables import Tables
+from tickerlens.streaming.bursts import read_bursts, start_burst_counts
 from tickerlens.streaming.dedup import read_deduplicated, start_dedup
 from tickerlens.streaming.enrich import read_enriched, start_enrich
 from tickerlens.streaming.hourly import first_delivery_stream, read_hourly_counts, start_hourly_counts
@@ -129,3 +131,21 @@ def stream_hourly_sentiment_counts(spark: SparkSession, tables_dir: str) -> Data
     )
     query.awaitTermination()
     return read_hourly_counts(spark, out)
+
+
+def post_store_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps one version of the post store per day of receipt; returns each one's posts per tag and sentiment."""
+    tables = Tables(spark, tables_dir)
+    store = PostVersions(fresh_dir(spark, "post-versions"))
+    store.merge(tables.statuses(), text_scorer(tables.sentiment_lexicon()))
+    return sentiment_by_version(store.history(spark), TRACKED_TAGS)
+
+
+def stream_post_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of hours in which a tracked tag was named far more often than in the week before."""
+    first, counts = fresh_dir(spark, "first-deliveries"), fresh_dir(spark, "burst-counts")
+    statuses = table_stream(spark, Tables(spark, tables_dir).path("statuses"))
+    # However late it comes, a later delivery is never taken for the first.
+    start_dedup(statuses, first, fresh_dir(spark, "dedup-checkpoint"), retention_days=36_500).awaitTermination()
+    start_burst_counts(spark, first, TRACKED_TAGS, counts, fresh_dir(spark, "burst-checkpoint")).awaitTermination()
+    return read_bursts(spark, counts)
