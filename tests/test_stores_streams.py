@@ -256,14 +256,12 @@ def test_streams_score_with_a_lexicon_too_large_to_inline(spark, odd, monkeypatc
 def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, odd, scratch, monkeypatch):
     from tickerlens.sources import upsert as merging
 
-    tables = Tables(spark, odd)
-    add_sentiment = scorer(tables.sentiment_lexicon())
-    statuses = tables.statuses()
-    cutoff = stores.midpoint(statuses, "received_at")
-    early, late = statuses.filter(F.col("received_at") <= F.lit(cutoff)), statuses.filter(F.col("received_at") > F.lit(cutoff))
-    store = PostStore(f"{scratch}/store")
-    store.upsert(early, add_sentiment)
-    before = store.posts(spark).count()
+    bars = Tables(spark, odd).daily_bars()
+    cutoff = stores.midpoint(bars, "loaded_at")
+    early, late = bars.filter(F.col("loaded_at") <= F.lit(cutoff)), bars.filter(F.col("loaded_at") > F.lit(cutoff))
+    store = BarStore(f"{scratch}/store")
+    store.merge(early)
+    before = store.read(spark).count()
 
     def stop_halfway(merged, path, partition_by):
         # Each partition loses all rows but one, as if the rest had not been moved in yet.
@@ -274,7 +272,8 @@ def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, odd, scra
     with monkeypatch.context() as patch:
         patch.setattr(merging, "replace_partitions", stop_halfway)
         with pytest.raises(RuntimeError, match="stopped"):
-            store.upsert(late, add_sentiment, f"{scratch}/merge")
-    assert store.posts(spark).count() < before
-    store.upsert(late, add_sentiment, f"{scratch}/merge")
-    assert_matches(store.posts(spark), duck(odd), sql.POST_STORE_SQL, ["post_id"])
+            store.merge(late, f"{scratch}/merge")
+    assert store.read(spark).count() < before
+    store.merge(late, f"{scratch}/merge")
+    got = store.current(spark).select(*price_plans.load_bars(spark, odd).columns)
+    assert_matches(got, duck(odd), sql.MERGE_BAR_CORRECTIONS_SQL, ["symbol", "trade_date"])

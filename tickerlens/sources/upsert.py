@@ -14,14 +14,8 @@ the staged copy still holds them.  A merge repeated with the same
 per micro-batch, so a restart repairs the table before it goes on.  Only one
 merge may run on a table at a time.
 
-When the partition is a function of the key (a bar's trading month), a
-stored key can only live in the partitions the new rows fall into.  When
-it is not (a post's creation day may be corrected by a later delivery),
-``partition_from_key=False`` also finds the partitions where the new rows'
-keys are stored now, by a semi-join of the table's key columns with the
-new keys.  A row that moves to another partition leaves its old copy
-behind flagged ``superseded``: nothing is ever deleted, a partition never
-becomes empty, and readers keep only ``superseded = false``.
+The partition must be a function of the key (such as a bar's trading month), so
+that a stored key can only live in the partitions that new rows fall into.
 """
 
 from __future__ import annotations
@@ -34,8 +28,6 @@ from pyspark.sql import functions as F
 from tickerlens.config import fresh_dir
 from tickerlens.sources.files import finished_writes, is_empty_or_missing
 
-SUPERSEDED = "superseded"
-
 
 def _partition_filter(values: list, column: str):
     present = [v for v in values if v is not None]
@@ -57,24 +49,16 @@ def upsert(
     keys: list[str],
     partition_by: str,
     newer: str | None = None,
-    partition_from_key: bool = True,
-    track_superseded: bool | None = None,
     stage_dir: str | None = None,
 ) -> None:
     """Merge ``updates`` (unique on ``keys``) into the table at ``path``.
 
     A new row replaces the stored row with the same keys; with ``newer``
-    set, only when its ``newer`` value is at least the stored one.  With
-    ``partition_from_key=False`` the table carries a boolean ``superseded``
-    column (added here) and readers must filter on it; ``track_superseded``
-    keeps that column even for merges that search only touched partitions
-    (it is always on when ``partition_from_key=False``).  ``stage_dir`` names
-    this merge: repeated after a stop, it finishes what was begun.
+    set, only when its ``newer`` value is at least the stored one.
+    ``stage_dir`` names this merge: repeated after a stop, it finishes what was
+    begun.
     """
-    track_superseded = bool(track_superseded) or not partition_from_key
     spark = updates.sparkSession
-    if track_superseded:
-        updates = updates.withColumn(SUPERSEDED, F.lit(False))
     schema = updates.schema
     begun = finished_writes(spark, f"{stage_dir}/*/merged") if stage_dir else []
     if begun:
@@ -89,19 +73,13 @@ def upsert(
     if updates.isEmpty():
         return
     stored = spark.read.schema(schema).parquet(path)
-    touched_df = updates.select(partition_by)
-    if not partition_from_key:
-        live = stored.filter(~F.col(SUPERSEDED))
-        homes = live.select(*keys, partition_by).join(updates.select(*keys), keys, "left_semi")
-        touched_df = touched_df.unionByName(homes.select(partition_by))
     # No more values than the table has partitions, all of which Spark's driver
     # lists to plan the scan.
-    touched = touched_df.distinct().collect()
+    touched = updates.select(partition_by).distinct().collect()
     current = stored.filter(_partition_filter([r[0] for r in touched], partition_by))
-    live_current = current.filter(~F.col(SUPERSEDED)) if track_superseded else current
     winners = updates
     if newer:
-        old = live_current.select(*keys, F.col(newer).alias("_stored"))
+        old = current.select(*keys, F.col(newer).alias("_stored"))
         winners = (
             updates.join(old, keys, "left")
             .filter(F.col("_stored").isNull() | (F.col(newer) >= F.col("_stored")))
@@ -109,17 +87,6 @@ def upsert(
         )
     kept = current.join(winners.select(*keys), keys, "left_anti")
     merged = kept.unionByName(winners)
-    if not partition_from_key:
-        # Live rows replaced by a winner stored in another partition stay
-        # behind, flagged, so their partition is rewritten without them.
-        moved_to = winners.select(*keys, F.col(partition_by).alias("_to"))
-        left_behind = (
-            live_current.join(moved_to, keys, "inner")
-            .filter(~F.col(partition_by).eqNullSafe(F.col("_to")))
-            .drop("_to")
-            .withColumn(SUPERSEDED, F.lit(True))
-        )
-        merged = merged.unionByName(left_behind)
     merged.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(
         f"{stage}/merged"
     )

@@ -29,7 +29,7 @@ def start_post_ingest(
     store = PostStore(store_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, add_sentiment, f"{checkpoint}/merges/{batch_id}")
+        store.upsert(batch, add_sentiment, f"{checkpoint}/{batch_id}")
 
     writer = statuses.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if processing_time:
