@@ -163,6 +163,36 @@ def test_mix_meets_targets_beside_a_very_long_document(spark, seed):
         assert sum(r["size"] * r.copies for r in got if r.sources == [source]) == pytest.approx(1_200_000, abs=400)
 
 
+def _cost(patterns, taken):
+    """Repetition cost of the words taken, each pass over a pattern dearer than the one before."""
+    cost = 0
+    for p, n in patterns.items():
+        for k, price in enumerate(mixing.PASS_COSTS):
+            cost += price * min(max(taken[p] - k * n, 0), n)
+    return cost
+
+
+def test_flow_costs_least_among_all_splits():
+    patterns = {("a",): 2, ("a", "b"): 3, ("b",): 1, ("c",): 4}
+    quotas = {"a": 7, "b": 6, "c": 9}
+    found = mixing.flow(patterns, quotas)
+    assert {s: sum(to.get(s, 0) for to in found.values()) for s in quotas} == quotas
+    # What a and b take of the pattern they share settles the rest.
+    options = []
+    for a in range(8):
+        for b in range(7):
+            taken = {("a",): 7 - a, ("a", "b"): a + b, ("b",): 6 - b, ("c",): 9}
+            if all(taken[p] <= 3 * n for p, n in patterns.items()):
+                options.append(_cost(patterns, taken))
+    assert _cost(patterns, {p: sum(to.values()) for p, to in found.items()}) == min(options)
+
+
+def test_sources_without_shared_documents_are_solved_apart():
+    n = 20_000
+    found = mixing.flow({(f"s{k}",): 10 for k in range(n)}, {f"s{k}": k % 31 for k in range(n)})
+    assert all(found[f"s{k}",].get(f"s{k}", 0) == k % 31 for k in range(n))
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.targets({"a": 100, None: 10, "b": 10}, [1, 2, 3]) == {"a": 60.0, "b": 30.0, None: 30.0}
 

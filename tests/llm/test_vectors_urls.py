@@ -1,6 +1,7 @@
 """Vector and URL operators against plain versions.  All rows are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerlens.llm import embedding_dedup, neighbours, urls
@@ -108,3 +109,14 @@ def test_tied_neighbours_come_by_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAST", 100)
     found = neighbours.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
     assert [r.vec_id for r in found] == list(range(1, 21))
+
+
+def test_equal_contexts_have_equal_hashes_in_long_urls():
+    texts = ["http://a.b/" + "xy1" * 40, "http://q/" + "xy1" * 40, None, "", "z" * 100_000]
+    chars, place, _ = urls._texts(pa.array(texts))
+    lengths = [0, 1, 2, 3, 5, 8, 13, 21]
+    for size, (at, hashes) in zip(lengths, urls._contexts(chars, place)):
+        known = {}
+        for i, h in zip(at[:300], hashes[:300]):
+            assert known.setdefault(tuple(chars[i - size : i]), h) == h
+        assert len(set(known.values())) == len(known)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import deque
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,9 +59,24 @@ class _Arc:
 def flow(patterns: dict[tuple, int], quotas: dict) -> dict[tuple, dict]:
     """Words each source takes from each pattern, at the least repetition cost.
 
-    ``patterns`` maps sets of sources (tuples) to words.  Successive cheapest
-    paths; the network has a node per pattern and source, whatever the corpus.
+    ``patterns`` maps sets of sources (tuples) to words.  Sources that no chain of
+    shared patterns connects are solved apart.
     """
+    part_of: dict = {}
+    for p in patterns:
+        joined = sorted({id(part_of[s]): part_of[s] for s in p if s in part_of}.values(), key=len)
+        part = joined.pop() if joined else []
+        for q in [p, *chain(*joined)]:
+            part.append(q)
+            part_of |= dict.fromkeys(q, part)
+    out = {}
+    for part in {id(part): part for part in part_of.values()}.values():
+        out |= _cheapest({p: patterns[p] for p in part}, {s: quotas[s] for p in part for s in p})
+    return out
+
+
+def _cheapest(patterns: dict[tuple, int], quotas: dict) -> dict[tuple, dict]:
+    """The flow among connected sources, by successive cheapest paths."""
     names = [*patterns, *quotas]
     at = {("p", p): k + 2 for k, p in enumerate(patterns)} | {("s", s): k + 2 + len(patterns) for k, s in enumerate(quotas)}
     graph: list[list[_Arc]] = [[] for _ in range(len(names) + 2)]

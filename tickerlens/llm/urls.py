@@ -92,17 +92,22 @@ def _contexts(chars: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray
     """
     at = np.flatnonzero(place > 0)
     yield at, np.zeros(len(at), np.uint64)
-    hashes, power, size, wanted, after = np.zeros(len(chars), np.uint64), np.uint64(1), 0, 1, 2
-    longest = int(place.max(initial=0))
-    while wanted <= longest:
-        while size < wanted:
-            # The hash of the characters before each place, with one more in front.
-            size += 1
-            hashes[size:] += chars[:-size] * power
-            power = np.uint64(int(power) * int(_BASE) & 0xFFFFFFFFFFFFFFFF)
-        at = np.flatnonzero(place >= size)
-        yield at, hashes[at]
-        wanted, after = after, wanted + after
+    # In a context's hash the last character weighs 1, the one before it _BASE, and
+    # so on.  Running sums give the hashes of any length in one step.
+    up, down = _powers(int(_BASE), len(chars)), _powers(pow(int(_BASE), -1, 1 << 64), len(chars))
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum(chars * down, out=sums[1:])
+    size, after = 1, 2
+    while len(at := np.flatnonzero(place >= size)):
+        yield at, up[at - 1] * (sums[at] - sums[at - size])
+        size, after = after, size + after
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers, from 1 on, modulo 2 to the power 64."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 def count_contexts(known: DataFrame) -> DataFrame:
