@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tickerlens.llm import embedding_dedup, neighbours, urls
+from tickerlens.llm.staging import staged
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,18 @@ def test_equal_contexts_have_equal_hashes_in_long_urls():
         for i, h in zip(at[:300], hashes[:300]):
             assert known.setdefault(tuple(chars[i - size : i]), h) == h
         assert len(set(known.values())) == len(known)
+
+
+def test_contexts_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(urls, "staged", watched)
+    # Made-up URLs.
+    pages = spark.createDataFrame([(i, f"http://a.{'org' if i % 2 else 'com'}/{i}") for i in range(40)], "page_id long, url string")
+    assert urls.judge(pages, [urls.Rule("org", "/", True), urls.Rule("com", "/", False)]).count() == 40
+    assert "SortMergeJoin" in plans["url-scores"]
+    assert "Broadcast" not in plans["url-scores"]

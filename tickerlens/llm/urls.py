@@ -188,7 +188,8 @@ def score(judged: DataFrame) -> tuple[DataFrame, float]:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), k)), pa.array(some)], ["block", "context"])
 
     asked = rows.select("url", "block").mapInArrow(ask, "block long, context long").distinct()
-    found = asked.join(table, "context").select("block", "context", F.inline("next"))
+    # In memory the table is some twenty times its files' size, by which Spark would send it through the driver.
+    found = asked.join(table.hint("merge"), "context").select("block", "context", F.inline("next"))
 
     def run(urls: pa.Table, known: pa.Table) -> pa.Table:
         scores = _mean_scores(urls["url"].combine_chunks(), known)
