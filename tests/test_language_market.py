@@ -40,6 +40,20 @@ def test_detection_ties_and_unknown(spark):
     assert got == {1: "xx", 2: "yy", 3: "xx", 4: "unknown", 5: "unknown", 6: "unknown", 7: "xx"}
 
 
+def test_detection_is_the_same_with_profiles_of_any_size(spark, monkeypatch):
+    # Made-up texts: the shortest ones, a zero character, letters outside the basic plane, a repeated key.
+    texts = [(1, "a"), (2, "ab"), (3, ""), (4, None), (5, "\0ab"), (6, "\U00010400b\U0001f600a"), (7, "the"), (7, "der"), (None, "ÀÉ la"), (8, "\u0130b")]
+    rows = spark.createDataFrame(texts, "post_id bigint, text string")
+    samples = [(i, lang, t) for i, (lang, t) in enumerate([("en", "the \0ab"), ("de", "der \U00010428b"), ("fr", "à la i\u0307b")])]
+    profiles = lang_ops.build_language_profiles(spark.createDataFrame(samples, "sample_id bigint, lang string, text string"))
+    small = lang_ops.language_scores(rows, profiles)[0]
+    assert "MapInArrow" in small._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in small._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(lang_ops, "MAX_SHIPPED_WEIGHTS", 0)
+    large = lang_ops.language_scores(rows, profiles)[0]
+    assert sorted(map(str, small.collect())) == sorted(map(str, large.collect()))
+
+
 def test_profiles_cover_every_language_and_gram(spark):
     samples = spark.createDataFrame(
         [(1, "en", "ab"), (1, "en", "ab"), (2, "de", "b"), (3, None, "zz"), (4, "de", "")],
