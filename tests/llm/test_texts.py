@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tickerlens.llm import jaccard, language_id, mixing, quality, token_counts, token_file, tokens, transducer
+from tickerlens.llm import components, jaccard, language_id, mixing, quality, staging, token_counts, token_file, tokens, transducer
 
 ODD = [
     None, "", "  ", "one", "One two\tthree\nfour", "a  b   c", "x<|endoftext|>y <|ENDOFTEXT|>", "l'été, Été! it'S z.'",
@@ -114,6 +114,28 @@ def test_languages_are_told_apart(spark, docs):
     assert {r.lang_pred for r in language_id.predict(docs, none).collect()} == {"und"}
 
 
+def test_tables_of_many_rows_are_not_sent_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 50)
+    wide = staging.staged(spark.range(200).selectExpr("id", "id % 7 as x"), "wide")
+    for rows, sent in ((50, True), (51, False)):
+        narrow = staging.staged(spark.range(rows).selectExpr("id", "id as y"), "narrow")
+        joined = staging.attach(wide, narrow, ["id"])
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == sent
+        assert joined.count() == rows
+    # A chain of links: every node belongs to the smallest.
+    plans = []
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staging.staged(df, name)
+
+    monkeypatch.setattr(components, "staged", watched)
+    links = spark.range(100).selectExpr("id as a", "id + 1 as b")
+    found = components.connected_components(links).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(101), 0)
+    assert "SortMergeJoin" in plans[1]
+
+
 def test_similar_documents_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vocabulary = [f"w{k}" for k in range(400)]

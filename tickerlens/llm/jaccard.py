@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm import words
 from tickerlens.llm.components import connected_components
-from tickerlens.llm.staging import attach, staged
+from tickerlens.llm.staging import attach, joinable, staged
 
 WORDS = 5
 #: Least intersection as a percentage of the union.
@@ -136,7 +136,7 @@ def _blocks(sets: DataFrame) -> DataFrame:
     first = F.slice("hashes", F.lit(1), (F.col("n_shingles") - _least_shared("n_shingles") + 1).cast("int"))
     each = sets.select("doc_id", F.explode(first).alias("h"))
     lowest = each.groupBy("h").agg(F.min("doc_id").alias("to"), F.max("doc_id").alias("last")).where("to < last")
-    groups = connected_components(each.join(lowest.select("h", "to"), "h").select("doc_id", "to").distinct())
+    groups = joinable(connected_components(each.join(lowest.select("h", "to"), "h").select("doc_id", "to").distinct()))
     narrow = staged(
         sets.select("doc_id", "n_shingles").join(groups.withColumnsRenamed({"node": "doc_id", "component": "group"}), "doc_id"),
         "groups",
@@ -235,7 +235,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     compared = _blocks(attach(full.select("doc_id", "n_shingles", "hashes"), left, ["doc_id"]))
     links = compared.groupBy("group", "low", "high").applyInArrow(link, "a long, b long")
-    merged = staged(connected_components(links), "components")
+    merged = joinable(staged(connected_components(links), "components"))
     classes = sets.where("n_shingles > 0").groupBy("same", "n_shingles").agg(F.min("doc_id").alias("node"))
     classes = classes.join(merged, "node", "left").select("same", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return (

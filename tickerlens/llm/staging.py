@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from tickerlens.config import fresh_dir
 
-#: Rows of a narrow table that may be sent to every executor (some tens of MB).
-BROADCAST_ROWS = 500_000
+#: Rows of a narrow table that may be sent to every executor (some tens of MB, which the driver holds too).
+BROADCAST_ROWS = 200_000
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -22,13 +22,26 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joinable(table: DataFrame) -> DataFrame:
+    """``table``, whose rows are staged, kept from being sent to every executor if it has over ``BROADCAST_ROWS`` rows.
+
+    Spark goes by the size of the files.  A few MB of them can hold millions of
+    rows, which take hundreds of MB in the driver's memory.
+    """
+    return table.hint("merge") if _is_large(table) else table
+
+
+def _is_large(table: DataFrame) -> bool:
+    return table.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS
+
+
 def attach(wide: DataFrame, narrow: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join a wide table with a staged narrow one without moving the wide rows, if that fits.
 
     The narrow table is counted; beyond ``BROADCAST_ROWS`` both sides are
     shuffled, and Spark may split keys with very many rows.  Null keys match.
     """
-    side = F.broadcast(narrow) if narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else narrow
+    side = narrow.hint("merge") if _is_large(narrow) else F.broadcast(narrow)
     side = side.withColumnsRenamed({k: f"_{k}" for k in keys})
     on = F.lit(True)
     for k in keys:
